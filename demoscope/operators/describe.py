@@ -140,6 +140,30 @@ def pair_statistics(df: DataFrame, x: str | Column, y: str | Column,
         valid.alias("valid"))
 
 
+def grouped_pair_statistics(df: DataFrame, keys: list[str], x: str, y: str,
+                            digits: int = 6) -> DataFrame:
+    """:func:`pair_statistics` per group of ``keys`` in one aggregation pass."""
+    xv, yv = usable(x), usable(y)
+    both = xv.isNotNull() & yv.isNotNull()
+    px, py = F.when(both, xv), F.when(both, yv)
+    agg = df.groupBy(*keys).agg(
+        F.count(F.when(both, 1)).alias("n"), F.regr_sxx(py, px).alias("sxx"),
+        F.regr_syy(py, px).alias("syy"), F.regr_sxy(py, px).alias("sxy"),
+        F.avg(px).alias("mx"), F.avg(py).alias("my"))
+    valid = F.coalesce((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+                       F.lit(False))
+    slope = F.col("sxy") / F.col("sxx")
+    r = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    intercept = F.col("my") - slope * F.col("mx")
+    zero = F.lit(0.0)
+    return agg.select(
+        *keys, "n",
+        F.when(valid, F.round(r, digits)).otherwise(zero).alias("r"),
+        F.when(valid, F.round(slope, digits)).otherwise(zero).alias("slope"),
+        F.when(valid, F.round(intercept, digits)).otherwise(zero).alias("intercept"),
+        valid.alias("valid"))
+
+
 def correlation_stats(panel: DataFrame, x: str = "gdp_per_capita",
                       y: str = "life_expectancy") -> DataFrame:
     check_measure(x)

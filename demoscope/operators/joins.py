@@ -25,3 +25,14 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
     """Join ``big`` to the lookup ``small``, broadcasting it when it is small."""
     side = F.broadcast(small) if fits_broadcast(small, limit) else small
     return big.join(side, on=on, how=how)
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table (such as global statistics) to every row.
+
+    The single row is broadcast and matched on a constant key.
+    """
+    key = "_attach_key"
+    return (df.withColumn(key, F.lit(0))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key)
+            .drop(key))
