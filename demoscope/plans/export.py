@@ -253,3 +253,19 @@ SELECT k.country_name, k.year, k.n_rows, s.n_distinct, s.n_distinct > 1 AS confl
          AS differing_columns
 FROM k JOIN s ON k.country_name = s.country_name AND k.year = s.year
 """
+
+
+def export_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         file_glob: str = "indicator_export*.parquet") -> DataFrame:
+    """Stream the export files of ``data_dir`` into a long observation table."""
+    from demoscope.streaming.export_ingest import ingest
+    root = _out(spark, "export_stream_ingest", out_dir)
+    return ingest(spark, data_dir, os.path.join(root, "observations"),
+                  os.path.join(root, "checkpoint"), file_glob)
+
+
+EXPORT_STREAM_INGEST_SQL = _LONG + """
+SELECT country_name, series_name, year, min(value) AS value, count(*) AS n_sources
+FROM long WHERE value IS NOT NULL AND country_name IS NOT NULL AND series_name IS NOT NULL
+GROUP BY country_name, series_name, year
+"""
