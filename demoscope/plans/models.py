@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demoscope.forecast import logistic, pooled
+from demoscope.forecast import logistic, pooled, series
 from demoscope.operators.cleaning import unique_area_years
 from demoscope.sources.tables import area_panel
 
@@ -57,3 +57,15 @@ def random_forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trees_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled.boosted_trees_backtest(_panel(spark, data_dir))
+
+
+def arimax_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.arimax_backtest(_panel(spark, data_dir))
+
+
+def arimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.arimax_forecast(_panel(spark, data_dir))
+
+
+def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.arima_forecast(_panel(spark, data_dir))
