@@ -6,10 +6,14 @@ All read ``area_panel`` (or the export) with repeated area-years counted once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demoscope.forecast import logistic, pooled, series
+from demoscope.forecast import logistic, neural, pooled, series
+from demoscope.forecast.evaluate import score_predictions
+from demoscope.operators import growth
 from demoscope.operators.cleaning import unique_area_years
-from demoscope.sources.tables import area_panel
+from demoscope.operators.reshape import POPULATION_SERIES, long_values
+from demoscope.sources.tables import area_panel, indicator_export
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +73,82 @@ def arimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.arima_forecast(_panel(spark, data_dir))
+
+
+def mlp_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neural.mlp_backtest(_panel(spark, data_dir))
+
+
+def mlp_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neural.mlp_history(_panel(spark, data_dir))
+
+
+def mlp_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neural.mlp_scenario(_panel(spark, data_dir))
+
+
+def panel_lstm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neural.panel_lstm_backtest(_panel(spark, data_dir))
+
+
+def panel_lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neural.panel_lstm_forecast(_panel(spark, data_dir))
+
+
+def series_lstm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neural.series_lstm_fit(_panel(spark, data_dir))
+
+
+def world_series_lstm_forecast(spark: SparkSession, data_dir: str,
+                               area: str = "World") -> DataFrame:
+    """Recursive forecast to 2100 of one area's population row in the export."""
+    long = long_values(indicator_export(spark, data_dir), [POPULATION_SERIES])
+    series = (long.where(F.col("country_name") == area)
+              .groupBy(F.col("country_name").alias("country"), "year")
+              .agg(F.min("value").alias("p")))
+    out = neural.series_lstm_forecast(series)
+    return out.select(F.col("target_year").alias("year"), F.col("fitted").alias("prediction"))
+
+
+def world_series_lstm_fitted(spark: SparkSession, data_dir: str,
+                             area: str = "World") -> DataFrame:
+    """In-sample fitted values per target year of the same network."""
+    long = long_values(indicator_export(spark, data_dir), [POPULATION_SERIES])
+    series = (long.where(F.col("country_name") == area)
+              .groupBy(F.col("country_name").alias("country"), "year")
+              .agg(F.min("value").alias("population")))
+    return neural.series_lstm_fit(series).select("target_year", "actual", "fitted")
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scoreboard of the five backtests over 2016 to 2023."""
+    panel = _panel(spark, data_dir)
+    runs = {
+        "arimax": series.arimax_backtest(panel),
+        "random_forest": pooled.random_forest_backtest(panel),
+        "boosted_trees": pooled.boosted_trees_backtest(panel),
+        "ridge": pooled.ridge_backtest(panel),
+        "panel_lstm": neural.panel_lstm_backtest(panel)
+        .withColumnRenamed("target_year", "year"),
+    }
+    board = None
+    for name, pred in runs.items():
+        scores = score_predictions(pred, name)
+        board = scores if board is None else board.unionByName(scores)
+    return board
+
+
+def compare_models_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and year to 2050: summed area forecasts beside the actual totals."""
+    panel = _panel(spark, data_dir)
+    actual = (growth.total_by_year(panel)
+              .select(F.lit("actual").alias("model"), "year",
+                      F.col("total_population").alias("total_prediction"), "n_areas"))
+    parts = [actual,
+             pooled.ridge_forecast(panel).select(F.lit("ridge").alias("model"), "*"),
+             series.arimax_forecast(panel).select(F.lit("arimax").alias("model"), "*"),
+             neural.panel_lstm_forecast(panel).select(F.lit("panel_lstm").alias("model"), "*")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p.select("model", "year", "total_prediction", "n_areas"))
+    return out
