@@ -12,6 +12,7 @@ from demoscope.forecast import nets
 from demoscope.forecast.evaluate import score_predictions
 from demoscope.forecast.neural import series_lstm_fit
 from demoscope.plans import models
+from demoscope.plans import panel as panel_jobs
 
 FEATURES = ["year", "net_income", "birth_rate", "death_rate", "exports_pct", "gdp_per_capita",
             "life_expectancy", "growth_pct"]
@@ -278,3 +279,47 @@ def test_arimax_backtest_rows_are_test_years(spark, data_root):
                      | F.isnan("prediction") | F.col("prediction").isNull()).count()
     assert bad == 0
     assert pred.groupBy("country", "year").count().where("count > 1").count() == 0
+
+
+def _beats_training_mean(pred, train_mean):
+    sse = float(((pred["actual"] - pred["prediction"]) ** 2).sum())
+    return sse < float(((pred["actual"] - train_mean) ** 2).sum())
+
+
+def test_network_backtests_beat_the_training_mean(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    pdf = _panel(data_dir)
+    for c in FEATURES + ["population"]:
+        pdf[c] = _finite(pdf[c])
+    rows = pdf.dropna(subset=FEATURES + ["population"])
+    mlp = models.mlp_backtest(spark, data_dir).toPandas()
+    assert list(mlp.columns) == ["country", "year", "actual", "prediction"]
+    assert (mlp["year"] >= 2000).all() and np.isfinite(mlp["prediction"]).all()
+    assert len(mlp) == int((rows["year"] >= 2000).sum())
+    assert _beats_training_mean(mlp, rows[rows["year"] < 2000]["population"].mean())
+    lstm = models.panel_lstm_backtest(spark, data_dir).toPandas()
+    assert list(lstm.columns) == ["country", "target_year", "actual", "prediction"]
+    assert (lstm["target_year"] >= 2016).all() and np.isfinite(lstm["prediction"]).all()
+    windows = panel_jobs.panel_windows(spark, data_dir).where("split = 'train'")
+    train_mean = windows.agg(F.avg("target")).collect()[0][0]
+    assert _beats_training_mean(lstm, train_mean)
+
+
+def test_network_forecast_laws(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    fc = models.panel_lstm_forecast(spark, data_dir).toPandas().sort_values("year")
+    assert list(fc.columns) == ["year", "total_prediction", "n_areas"]
+    years = fc["year"].tolist()
+    assert years == list(range(years[0], 2051))
+    assert (np.diff(fc["n_areas"].to_numpy()) >= 0).all()
+    assert np.isfinite(fc["total_prediction"]).all()
+    sc = models.mlp_scenario_forecast(spark, data_dir).toPandas()
+    assert list(sc.columns) == ["year", "prediction"]
+    assert sorted(sc["year"]) == list(range(2023, 2033))
+    pdf = _panel(data_dir)
+    for c in FEATURES + ["population"]:
+        pdf[c] = _finite(pdf[c])
+    train = pdf.dropna(subset=FEATURES + ["population"])
+    train = train[train["year"] < 2000]["population"]
+    assert np.isfinite(sc["prediction"]).all()
+    assert sc["prediction"].between(train.min() / 10, train.max() * 10).all()
