@@ -152,3 +152,15 @@ def compare_models_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p.select("model", "year", "total_prediction", "n_areas"))
     return out
+
+
+def compare_models_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas a backtest of the board could not score, with the reason.
+
+    The pooled models score every eligible area; the per-area ARIMAX model
+    skips areas with too little training history or whose fit fails.
+    """
+    rows = series.arimax_backtest_rows(_panel(spark, data_dir))
+    return (rows.where(F.col("status") != "ok")
+            .groupBy("country", "status").agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit("arimax").alias("model"), "country", "status", "n_rows"))
