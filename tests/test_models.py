@@ -323,3 +323,22 @@ def test_network_forecast_laws(spark, data_root):
     train = train[train["year"] < 2000]["population"]
     assert np.isfinite(sc["prediction"]).all()
     assert sc["prediction"].between(train.min() / 10, train.max() * 10).all()
+
+
+def test_world_series_forecast_laws(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    fc = models.world_series_lstm_forecast(spark, data_dir).toPandas().sort_values("year")
+    assert list(fc.columns) == ["year", "prediction"]
+    export = pd.read_parquet(os.path.join(data_dir, "indicator_export.parquet"))
+    row = export[(export["country_name"] == "World")
+                 & (export["series_name"].str.strip() == "Resident population, total")]
+    values = {}
+    for col in [c for c in export.columns if c.startswith("yr")]:
+        for v in row[col]:
+            num = pd.to_numeric(str(v).strip(), errors="coerce")
+            if np.isfinite(num):
+                values[int(col[2:])] = min(values.get(int(col[2:]), num), num)
+    last_year = max(values)
+    assert fc["year"].tolist() == list(range(last_year + 1, 2101))
+    assert np.isfinite(fc["prediction"]).all()
+    assert abs(fc["prediction"].iloc[0] / values[last_year] - 1) <= 0.10
