@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,13 +43,15 @@ def build_session(app_name: str = "demoscope", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster must name a shared folder there.  Only when the setting is
-    missing (local runs and tests) is a fresh local folder created and set.
+    A cluster must name a shared folder there, and a missing setting raises.
+    Only a local session without the setting gets a fresh local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is None:
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         current = tempfile.mkdtemp(prefix="demoscope-ckpt-")
     spark.sparkContext.setCheckpointDir(current)
     return current

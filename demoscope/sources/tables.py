@@ -66,12 +66,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 
-    Raises when the table does not exist: callers never fall back to other
-    data.
+    Any path that Spark can open works.  Spark raises when the table does
+    not exist: callers never fall back to other data.
     """
     path = table_path(data_dir, name)
-    if not os.path.exists(path) and "://" not in path:
-        raise FileNotFoundError(f"table {name!r} not found at {path}")
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
