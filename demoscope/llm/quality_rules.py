@@ -116,11 +116,12 @@ def fit_label_model(counts: dict[tuple[int, ...], int], rounds: int = 100,
     """
     rules = len(next(iter(counts), ()))
     prior = 0.8
-    tables = [[[0.3, 0.4, 0.3], [0.01, 0.85, 0.14]] for _ in range(rules)]
+    start = [[0.3, 0.4, 0.3], [0.01, 0.85, 0.14]]
+    tables = [start] * rules
     total = sum(counts.values())
     for _ in range(rounds if total else 0):
         good = smoothing * 4
-        sums = [[[smoothing * p for p in side] for side in table] for table in tables]
+        sums = [[[smoothing * p for p in side] for side in start] for _ in tables]
         for votes, n in counts.items():
             p = posterior(votes, prior, tables)
             good += n * p

@@ -36,6 +36,8 @@ def structure(text: bytes, words: list[bytes]) -> np.ndarray:
 
 def feature_ids(texts: list[bytes]) -> list[np.ndarray]:
     """Per text its structure buckets, then one bucket per word."""
+    if not texts:
+        return []
     words = [text.split() for text in texts]
     hashes = word_hashes([w.lower() for ws in words for w in ws])[:, 0]
     ids = (hashes % np.uint64(BUCKETS)).astype(np.int32) + STATS * LEVELS
