@@ -9,7 +9,6 @@ year holding most rows never sits whole in one task.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -171,41 +170,46 @@ def correlation_stats(panel: DataFrame, x: str = "gdp_per_capita",
     return pair_statistics(panel, x, y, same_column=(x == y))
 
 
-@dataclass
-class EntityCorrelation:
-    """The one-row statistics with their two side tables."""
-    stats: DataFrame
-    area_means: DataFrame
-    trend_points: DataFrame
+def entity_correlation(panel: DataFrame, start: int = 1960, end: int = 2023,
+                       x: str = "gdp_per_capita", y: str = "life_expectancy") -> DataFrame:
+    """Correlation and fitted line across per-area means, with the correlation's sign."""
+    stats = pair_statistics(entity_means(panel, start, end, x, y), "mean_x", "mean_y",
+                            same_column=(x == y))
+    return stats.select("n", "r", "slope", "intercept",
+                        F.when(F.col("r") >= 0, "positive").otherwise("negative").alias("sign"))
 
 
-def entity_correlation(panel: DataFrame, start: int = 1960, end: int = 2023,
-                       x: str = "gdp_per_capita", y: str = "life_expectancy",
-                       points: int = 100) -> EntityCorrelation:
-    """Correlation across per-area means, with fit line, sign and trend points."""
+def entity_means(panel: DataFrame, start: int = 1960, end: int = 2023,
+                 x: str = "life_expectancy", y: str = "gdp_per_capita") -> DataFrame:
+    """Per area the means of two measures and of population over a range of years.
+
+    Only rows count where both measures are usable; ``n_years`` is their number.
+    """
     check_measure(x)
     check_measure(y)
-    rows = in_years(panel, start, end).select(
-        "country", "continent", usable(x).alias("_x"), usable(y).alias("_y"),
-        usable("population").alias("_p")).where(
-        F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    means = rows.groupBy("country", "continent").agg(
-        F.avg("_x").alias("x_mean"), F.avg("_y").alias("y_mean"),
-        F.avg("_p").alias("population_mean"))
-    stats = pair_statistics(means, "x_mean", "y_mean", same_column=(x == y))
-    stats = stats.select("n", "r", "slope", "intercept",
-                         F.when(F.col("r") >= 0, "positive").otherwise("negative").alias("sign"))
-    span = means.agg(F.min("x_mean").alias("lo"), F.max("x_mean").alias("hi"))
-    # Both sides hold exactly one row, joined on a constant key.
-    fit = (stats.select("r", "slope", "intercept").withColumn("_k", F.lit(0))
-           .join(span.withColumn("_k", F.lit(0)), "_k"))
-    px = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / float(points - 1)
-    trend = (fit.where(F.abs(F.col("r")) > 0.1)
-             .select("slope", "intercept", "lo", "hi",
-                     F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-             .select(F.col("point").cast("int").alias("point"), px.alias("x"),
-                     (F.col("slope") * px + F.col("intercept")).alias("y")))
-    return EntityCorrelation(stats=stats, area_means=means, trend_points=trend)
+    rows = in_years(panel, start, end).where(usable(x).isNotNull() & usable(y).isNotNull())
+    return rows.groupBy("country", "continent").agg(
+        F.avg(usable(x)).alias("mean_x"), F.avg(usable(y)).alias("mean_y"),
+        (F.avg(usable("population")) / 1e6).alias("mean_population_millions"),
+        F.count(F.lit(1)).alias("n_years"))
+
+
+def trend_line(means: DataFrame, points: int = 100, least_r: float = 0.1) -> DataFrame:
+    """``points`` points on the least-squares line through the area means.
+
+    There are none when the correlation is at most ``least_r`` in size, or
+    undefined because a mean does not vary.
+    """
+    x, y = F.col("mean_x"), F.col("mean_y")
+    fit = means.agg(
+        F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"),
+        F.avg(x).alias("mx"), F.avg(y).alias("my"), F.min(x).alias("lo"), F.max(x).alias("hi"))
+    fit = fit.where((F.col("sxx") > 0) & (F.col("syy") > 0)).where(
+        F.abs(F.col("sxy")) > least_r * F.sqrt(F.col("sxx") * F.col("syy")))
+    at = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / float(points - 1)
+    return (fit.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+            .select(F.col("point").cast("int").alias("point"), at.alias("x"),
+                    (F.col("my") + F.col("sxy") / F.col("sxx") * (at - F.col("mx"))).alias("y")))
 
 
 def _yearly_totals(rows: DataFrame) -> DataFrame:

@@ -67,6 +67,11 @@ def _solve_ridge(gram: np.ndarray, rhs: np.ndarray, lam: float) -> np.ndarray:
     return np.linalg.lstsq(a, rhs, rcond=None)[0]
 
 
+# Positive measures, regressed as logarithms so that filled-in values stay positive.
+POSITIVE = ("population", "net_income", "gdp_per_capita", "birth_rate", "death_rate",
+            "exports_pct", "life_expectancy")
+
+
 def impute_iterative(panel: DataFrame, measures: Sequence[str] = MEASURES,
                      rounds: int = 3, ridge: float = 1e-6) -> DataFrame:
     """Round-robin regression imputation.
@@ -76,18 +81,22 @@ def impute_iterative(panel: DataFrame, measures: Sequence[str] = MEASURES,
     rows where it was observed; its missing cells take the prediction.  Each
     regression needs one pass that sums a small cross-product matrix; the
     table is checkpointed after every round to keep the plan short.
+    Measures that are positive by nature are regressed as logarithms;
+    observed values always stay as they are.
     """
     measures = list(measures)
     checkpoint_dir(panel.sparkSession)
     base = panel.select("country", "code", "continent", "year",
-                        *[usable(m).alias(m) for m in measures])
+                        *[usable(m).alias(f"{m}__given") for m in measures],
+                        *[(F.when(usable(m) > 0, F.log(usable(m))) if m in POSITIVE else usable(m))
+                          .alias(m) for m in measures])
     flags = {m: f"{m}__obs" for m in measures}
     stats = base.agg(*[F.avg(m).alias(f"{m}__mean") for m in measures],
                      *[F.stddev_pop(m).alias(f"{m}__sd") for m in measures]).collect()[0]
     mean = {m: stats[f"{m}__mean"] if stats[f"{m}__mean"] is not None else 0.0
             for m in measures}
     sd = {m: stats[f"{m}__sd"] if stats[f"{m}__sd"] else 1.0 for m in measures}
-    cur = base.select("country", "code", "continent", "year",
+    cur = base.select("country", "code", "continent", "year", *[f"{m}__given" for m in measures],
                       *[F.col(m).isNotNull().alias(flags[m]) for m in measures],
                       *[((F.coalesce(F.col(m), F.lit(mean[m])) - mean[m]) / sd[m]).alias(m)
                         for m in measures])
@@ -117,7 +126,9 @@ def impute_iterative(panel: DataFrame, measures: Sequence[str] = MEASURES,
                 pred = pred + F.lit(float(b)) * F.col(o)
             cur = cur.withColumn(m, F.when(F.col(flags[m]), F.col(m)).otherwise(pred))
         cur = cur.checkpoint()
-    restored = [(F.col(m) * sd[m] + mean[m]).alias(m) for m in measures]
-    count = sum((F.when(~F.col(flags[m]), 1).otherwise(0) for m in measures), F.lit(0))
+    values = {m: F.col(m) * sd[m] + mean[m] for m in measures}
+    restored = [F.coalesce(F.col(f"{m}__given"), F.exp(v) if m in POSITIVE else v).alias(m)
+                for m, v in values.items()]
+    count = sum((F.when(F.col(f"{m}__given").isNull(), 1).otherwise(0) for m in measures), F.lit(0))
     return cur.select("country", "code", "continent", "year", *restored,
                       count.cast("int").alias("imputed_count"))

@@ -40,7 +40,19 @@ def group_density(spark: SparkSession, data_dir: str, start: int = 1960, end: in
 def entity_correlation(spark: SparkSession, data_dir: str, start: int = 1960,
                        end: int = 2023, x: str = "gdp_per_capita",
                        y: str = "life_expectancy") -> DataFrame:
-    return describe.entity_correlation(_input(spark, data_dir), start, end, x, y).stats
+    return describe.entity_correlation(_input(spark, data_dir), start, end, x, y)
+
+
+def entity_means(spark: SparkSession, data_dir: str, start: int = 1960, end: int = 2023,
+                 x: str = "life_expectancy", y: str = "gdp_per_capita") -> DataFrame:
+    """The points of the correlation chart: one row per area."""
+    return describe.entity_means(_input(spark, data_dir), start, end, x, y)
+
+
+def trend_line(spark: SparkSession, data_dir: str, start: int = 1960, end: int = 2023,
+               x: str = "life_expectancy", y: str = "gdp_per_capita") -> DataFrame:
+    """The fitted line of the correlation chart."""
+    return describe.trend_line(entity_means(spark, data_dir, start, end, x, y))
 
 
 def key_figures_range(spark: SparkSession, data_dir: str, start: int = 1960,

@@ -146,7 +146,7 @@ def compare_models_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("total_population").alias("total_prediction"), "n_areas"))
     parts = [actual,
              pooled.ridge_forecast(panel).select(F.lit("ridge").alias("model"), "*"),
-             series.arimax_forecast(panel).select(F.lit("arimax").alias("model"), "*"),
+             series.arimax_forecast(panel, end=2050).select(F.lit("arimax").alias("model"), "*"),
              neural.panel_lstm_forecast(panel).select(F.lit("panel_lstm").alias("model"), "*")]
     out = parts[0]
     for p in parts[1:]:

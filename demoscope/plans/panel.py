@@ -149,8 +149,8 @@ def naive_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test year: sums of predictions and actuals, and areas scored."""
     pred = naive_backtest(_panel(spark, data_dir))
-    return pred.groupBy("year").agg(F.sum("prediction").alias("total_prediction"),
-                                    F.sum("actual").alias("total_actual"),
+    return pred.groupBy("year").agg(F.sum("prediction").alias("predicted_total"),
+                                    F.sum("actual").alias("actual_total"),
                                     F.count(F.lit(1)).alias("n_areas"))
 
 

@@ -38,11 +38,13 @@ def _upsert(table_dir: str):
 def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                  file_glob: str = "*.parquet", files_per_batch: int = 1,
                  available_now: bool = True) -> StreamingQuery:
-    """Start the ingestion stream from ``source_dir`` into ``table_dir``."""
+    """Start the ingestion stream from ``source_dir`` into ``table_dir``.
+
+    ``file_glob`` matches single files and folders of part files alike.
+    """
     files = (spark.readStream.schema(EXPORT_SCHEMA)
-             .option("pathGlobFilter", file_glob)
              .option("maxFilesPerTrigger", files_per_batch)
-             .parquet(source_dir))
+             .parquet(os.path.join(source_dir, file_glob)))
     writer = (observation_updates(files).writeStream.outputMode("update")
               .foreachBatch(_upsert(table_dir))
               .option("checkpointLocation", checkpoint))
