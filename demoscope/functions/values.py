@@ -90,22 +90,6 @@ def code_from_name(name: str | Column) -> Column:
     return F.upper(F.substring(col(name), 1, 3))
 
 
-def logistic_curve(x: Column, L: Column, k: Column, x0: Column) -> Column:
-    """L / (1 + exp(-k (x - x0)))."""
-    return L / (F.lit(1.0) + F.exp(-k * (x - x0)))
-
-
-def scale_units(c: str | Column, unit: str = "millions") -> Column:
-    """Express a count in millions or billions."""
-    factor = {"millions": 1e6, "billions": 1e9}[unit]
-    return col(c) / F.lit(factor)
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is zero or null."""
-    return F.try_divide(num, den)
-
-
 def growth_pct(current: Column, previous: Column) -> Column:
     """(current / previous - 1) * 100, null when previous is 0 or null."""
     return (F.try_divide(current, previous) - 1.0) * 100.0

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demoscope.operators.entities import attach_group, keep_listed, standardize_names
-from demoscope.operators.joins import lookup_join
-from demoscope.operators.reshape import POPULATION_SERIES, long_values
+from demoscope.operators.reshape import POPULATION_SERIES, unpivot_years
 
 SUPPORTED_METHODS = ("sum", "weighted average")
 
@@ -28,18 +27,18 @@ def catalog_aggregate(export: DataFrame, catalog: DataFrame, aliases: DataFrame,
     count.  Each (area, indicator, year) contributes its smallest usable
     value once; the weight is the area's population value that year.
     """
-    long = long_values(export)
-    named = standardize_names(long, aliases, "country_name", "area")
-    listed_rows = keep_listed(named, listed, "area")
-    grouped = attach_group(listed_rows, groups, "area", "continent") \
+    # Rows that cannot count leave while a row still holds all its years.
+    named = standardize_names(export, aliases, "country_name", "area").drop("country_name")
+    grouped = attach_group(keep_listed(named, listed, "area"), groups, "area", "continent") \
         .where(F.col("continent").isNotNull())
-    cells = (grouped.groupBy("area", "continent", "series_name", "year")
-             .agg(F.min("value").alias("value")))
+    wide = (grouped.join(catalog_methods(catalog), "series_name", "left")
+            .where(F.col("method").isNotNull() | (F.col("series_name") == weight_series)))
+    ids = ["area", "continent", "series_name", "method"]
+    cells = (unpivot_years(wide, ids).where(F.col("value").isNotNull())
+             .groupBy(*ids, "year").agg(F.min("value").alias("value")))
     weights = cells.where(F.col("series_name") == weight_series).select(
         "area", "year", F.col("value").alias("weight"))
-    methods = catalog_methods(catalog)
-    scored = (lookup_join(cells, methods, "series_name", "inner")
-              .join(weights, ["area", "year"], "left"))
+    scored = cells.where(F.col("method").isNotNull()).join(weights, ["area", "year"], "left")
     is_sum = F.col("method") == "sum"
     has_pair = F.col("weight").isNotNull()
     contributes = is_sum | has_pair

@@ -78,8 +78,9 @@ def group_density(panel: DataFrame, start: int = 1960, end: int = 2023,
                   measure: str = "life_expectancy", points: int = 100) -> DataFrame:
     """Gaussian kernel density of a measure per continent on an even grid.
 
-    Bandwidth follows Silverman's rule.  Each value meets every grid point
-    inside its own task; only (continent, point) partial sums are shuffled.
+    Bandwidth follows Silverman's rule.  Equal values are counted first; each
+    distinct value then meets every grid point inside its own task, and only
+    (continent, point) partial sums are shuffled.
     """
     check_measure(measure)
     rows = in_years(panel, start, end).select("continent", usable(measure).alias("v")) \
@@ -98,9 +99,11 @@ def group_density(panel: DataFrame, start: int = 1960, end: int = 2023,
     norm = 1.0 / math.sqrt(2.0 * math.pi)
     x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / float(points - 1)
     u = (x - F.col("v")) / F.col("bandwidth")
-    kernel = rows.join(stats, "continent").select("continent", "n", "lo", "hi", "bandwidth",
-                                                  "v", grid)
-    return (kernel.withColumn("x", x).withColumn("k", F.exp(-0.5 * u * u) * norm)
+    # ``stats`` has one row per continent.
+    kernel = (rows.groupBy("continent", "v").agg(F.count(F.lit(1)).alias("copies"))
+              .join(F.broadcast(stats), "continent")
+              .select("continent", "n", "lo", "hi", "bandwidth", "v", "copies", grid))
+    return (kernel.withColumn("x", x).withColumn("k", F.col("copies") * F.exp(-0.5 * u * u) * norm)
             .groupBy("continent", "point", "x", "bandwidth", "n")
             .agg(F.sum("k").alias("ksum"))
             .select("continent", F.col("point").cast("int").alias("point"), "x",

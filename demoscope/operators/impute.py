@@ -45,7 +45,8 @@ def impute_simple(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
         next_y = F.first(have_year, ignorenulls=True).over(_after())
         parts += [prev_v.alias(f"{m}__pv"), prev_y.alias(f"{m}__py"),
                   next_v.alias(f"{m}__nv"), next_y.alias(f"{m}__ny")]
-    framed = base.select("*", *parts).join(fallback, ["continent", "year"], "left")
+    # One row per continent and year, however many areas there are.
+    framed = base.select("*", *parts).join(F.broadcast(fallback), ["continent", "year"], "left")
     filled, replaced = [], []
     for m in measures:
         pv, py, nv, ny = (F.col(f"{m}__{s}") for s in ("pv", "py", "nv", "ny"))
@@ -62,6 +63,19 @@ def impute_simple(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
                          count.cast("int").alias("imputed_count"))
 
 
+def model_panel(areas: DataFrame) -> DataFrame:
+    """One gap-filled row per standardised area and year of ``areas``.
+
+    Copies and revisions of an area-year give its smallest usable values; an
+    area keeps its first code in binary order.  Absent years stay absent.
+    """
+    rows = areas.groupBy("standard_name", "continent", "year").agg(
+        *[F.min(usable(m)).alias(m) for m in MEASURES])
+    codes = areas.groupBy("standard_name").agg(F.min("country_code").alias("code"))
+    return impute_simple(rows.join(codes, "standard_name")
+                         .withColumnRenamed("standard_name", "country"))
+
+
 def _solve_ridge(gram: np.ndarray, rhs: np.ndarray, lam: float) -> np.ndarray:
     a = gram + lam * np.eye(gram.shape[0])
     return np.linalg.lstsq(a, rhs, rcond=None)[0]

@@ -1,31 +1,10 @@
-"""Joins against lookup tables whose size is checked before broadcasting."""
+"""Joins with one-row tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups with at most this many rows are shipped to every task.  Beyond
-# it the join falls back to a shuffle join, which adaptive execution may
-# still turn into a broadcast once real sizes are known.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``small`` has at most ``limit`` rows.
-
-    Counting stops after ``limit + 1`` rows, so the check stays cheap for
-    any table size.
-    """
-    return small.limit(limit + 1).count() <= limit
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` to the lookup ``small``, broadcasting it when it is small."""
-    side = F.broadcast(small) if fits_broadcast(small, limit) else small
-    return big.join(side, on=on, how=how)
-
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table (such as global statistics) to every row.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demoscope.functions.values import INF, parse_number
-from demoscope.operators.joins import attach_row, lookup_join
-from demoscope.operators.reshape import long_values, year_columns
+from demoscope.operators.joins import attach_row
+from demoscope.operators.reshape import year_columns
 from demoscope.sources.tables import MEASURES, PANEL_RAW_MEASURES
 
 # Plausible ranges of finite values: (lower, upper); None leaves a side open.
@@ -119,10 +119,10 @@ def flag_export_rows(export: DataFrame, catalog: DataFrame) -> DataFrame:
     known = catalog.select(F.col("indicator").alias("series_name"),
                            F.lit(True).alias("_known")).distinct()
     keyed = export.where(F.col("country_name").isNotNull() & F.col("series_name").isNotNull())
-    key_counts = keyed.groupBy("country_name", "series_name").agg(
-        F.count(F.lit(1)).alias("_key_rows"))
-    flagged = lookup_join(export, known, "series_name", "left")
-    flagged = flagged.join(key_counts, ["country_name", "series_name"], "left")
+    repeated = (keyed.groupBy("country_name", "series_name").agg(F.count(F.lit(1)).alias("_key_rows"))
+                .where(F.col("_key_rows") > 1))
+    flagged = export.join(known, "series_name", "left")
+    flagged = flagged.join(repeated, ["country_name", "series_name"], "left")
     any_bad = F.lit(False)
     all_missing = F.lit(True)
     for c in cells:
@@ -135,7 +135,7 @@ def flag_export_rows(export: DataFrame, catalog: DataFrame) -> DataFrame:
                F.lit("unknown_series")),
         F.when(any_bad, F.lit("bad_value")),
         F.when(all_missing, F.lit("all_missing")),
-        F.when(F.coalesce(F.col("_key_rows") > 1, F.lit(False)), F.lit("repeated_key")))
+        F.when(F.col("_key_rows").isNotNull(), F.lit("repeated_key")))
     return flagged.select(*export.columns, F.array_compact(reasons).alias("reasons"))
 
 
@@ -150,18 +150,15 @@ def series_coverage(export: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per series and year: areas reporting a usable value, areas carrying the
     series and the share.  Every (series, year) pair appears."""
     keyed = export.where(F.col("country_name").isNotNull() & F.col("series_name").isNotNull())
-    reporting = (long_values(keyed).select("series_name", "year", "country_name").distinct()
-                 .groupBy("series_name", "year").agg(F.count(F.lit(1)).alias("n_areas")))
-    carrying = (keyed.select("series_name", "country_name").distinct()
-                .groupBy("series_name").agg(F.count(F.lit(1)).alias("n_carrying")))
-    grid = carrying.select("series_name", "n_carrying",
-                           F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
-    return (grid.join(reporting, ["series_name", "year"], "left")
-            .select("series_name", "year",
-                    F.coalesce(F.col("n_areas"), F.lit(0)).cast("long").alias("n_areas"),
-                    "n_carrying",
-                    (F.coalesce(F.col("n_areas"), F.lit(0)) / F.col("n_carrying"))
-                    .alias("share")))
+    # One row per area with a flag per year; cells are never shuffled one by one.
+    reports = keyed.groupBy("series_name", "country_name").agg(
+        *[F.max(parse_number(f"yr{y}").isNotNull()).alias(f"yr{y}") for y in years])
+    totals = reports.groupBy("series_name").agg(
+        F.count(F.lit(1)).alias("n_carrying"), *[F.count_if(f"yr{y}").alias(f"yr{y}") for y in years])
+    cells = [F.struct(F.lit(y).alias("year"), F.col(f"yr{y}").alias("n_areas")) for y in years]
+    return (totals.select("series_name", "n_carrying", F.inline(F.array(*cells)))
+            .select("series_name", "year", "n_areas", "n_carrying",
+                    (F.col("n_areas") / F.col("n_carrying")).alias("share")))
 
 
 def approx_series_reach(export: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demoscope.operators import catalog, entities, quality, reshape
+from demoscope.operators import catalog, entities, impute, quality, reshape
 from demoscope.session import work_dir
+from demoscope.sources.csv_files import read_portal_export
 from demoscope.sources.tables import YEARS, area_panel, indicator_export, panel_raw, read_table
 
 
@@ -28,21 +29,24 @@ def unpivot_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the model panel built from the export and return it."""
     target = os.path.join(_out(spark, "export_to_panel", out_dir), "panel")
-    reshape.export_to_panel(indicator_export(spark, data_dir)) \
-        .write.mode("overwrite").parquet(target)
+    reshape.export_to_panel(indicator_export(spark, data_dir)).write.parquet(target)
     return spark.read.parquet(target)
 
 
 def export_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write validated and quarantined export rows; return the problem counts."""
+    """Write the checked export rows; return the problem counts.
+
+    One pass writes the table ``rows``, partitioned by ``status``: ``validated``
+    or ``quarantine``, the latter with the reasons.
+    """
     root = _out(spark, "export_validation", out_dir)
     flagged = quality.flag_export_rows(indicator_export(spark, data_dir),
                                        read_table(spark, data_dir, "indicator_catalog"))
-    flagged.where(F.size("reasons") == 0).drop("reasons") \
-        .write.mode("overwrite").parquet(os.path.join(root, "validated"))
-    quarantine = os.path.join(root, "quarantine")
-    flagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine)
-    return quality.export_problem_counts(spark.read.parquet(quarantine))
+    status = F.when(F.size("reasons") == 0, "validated").otherwise("quarantine")
+    checked = flagged.withColumn("status", status)
+    checked.write.partitionBy("status").parquet(os.path.join(root, "rows"))
+    stored = spark.read.schema(checked.schema).parquet(os.path.join(root, "rows"))
+    return quality.export_problem_counts(stored.where(F.col("status") == "quarantine"))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,23 +72,48 @@ def prepare_entities(spark: SparkSession, data_dir: str, out_dir: str | None = N
         panel_raw(spark, data_dir), read_table(spark, data_dir, "area_aliases"), listed,
         read_table(spark, data_dir, "area_groups"))
     areas_path = os.path.join(root, "areas")
-    prepared.areas.write.mode("overwrite").parquet(areas_path)
-    prepared.world.write.mode("overwrite").parquet(os.path.join(root, "world"))
+    prepared.areas.write.parquet(areas_path)
+    prepared.world.write.parquet(os.path.join(root, "world"))
     areas = spark.read.parquet(areas_path)
-    entities.missing_entities(listed, areas).write.mode("overwrite") \
-        .parquet(os.path.join(root, "listed_without_rows"))
-    prepared.unlisted_targets.write.mode("overwrite") \
-        .parquet(os.path.join(root, "unlisted_alias_targets"))
+    entities.missing_entities(listed, areas).write.parquet(os.path.join(root, "listed_without_rows"))
+    prepared.unlisted_targets.write.parquet(os.path.join(root, "unlisted_alias_targets"))
     areas.agg(F.count_distinct("standard_name").alias("n_areas")) \
-        .write.mode("overwrite").parquet(os.path.join(root, "kept_count"))
+        .write.parquet(os.path.join(root, "kept_count"))
     return areas
 
 
+def build_model_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the gap-filled panel of listed areas as ``area_panel`` and return it.
+
+    The folder written to can serve as the table folder of the dashboard and model jobs.
+    """
+    target = os.path.join(_out(spark, "build_model_panel", out_dir), "area_panel.parquet")
+    prepared = entities.prepare_entities(
+        panel_raw(spark, data_dir), *[read_table(spark, data_dir, name) for name in
+                                      ("area_aliases", "listed_areas", "area_groups")])
+    impute.model_panel(prepared.areas).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def world_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year the share of World's population that the listed areas add up to."""
+    return entities.world_coverage(panel_raw(spark, data_dir),
+                                   read_table(spark, data_dir, "area_aliases"),
+                                   read_table(spark, data_dir, "listed_areas"))
+
+
+def import_portal_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Write a portal's CSV export as the table ``indicator_export`` in ``out_dir``."""
+    target = os.path.join(out_dir, "indicator_export.parquet")
+    read_portal_export(spark, path).write.parquet(target)
+    return indicator_export(spark, out_dir)
+
+
 def panel_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile the panel and write rows with non-finite measures to quarantine."""
     root = _out(spark, "panel_validation", out_dir)
     panel = area_panel(spark, data_dir)
-    quality.nonfinite_rows(panel).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    quality.nonfinite_rows(panel).write.parquet(os.path.join(root, "quarantine"))
     return quality.panel_validation(panel)
 
 
@@ -213,6 +242,23 @@ LEFT JOIN area_groups g ON g.name = coalesce(a.name, r.country_name)
 WHERE coalesce(a.name, r.country_name) IN (SELECT name FROM listed_areas)
 """
 
+WORLD_COVERAGE_SQL = """
+WITH p AS (SELECT country_name, year, population FROM panel_raw WHERE isfinite(population)),
+once AS (
+  SELECT coalesce(a.name, country_name) AS area, year, min(population) AS population
+  FROM p LEFT JOIN area_aliases a ON country_name = a.alias
+  WHERE coalesce(a.name, country_name) IN (SELECT name FROM listed_areas)
+  GROUP BY 1, 2
+),
+areas AS (SELECT year, sum(population) AS areas_population, count(*) AS n_areas
+          FROM once GROUP BY year),
+world AS (SELECT year, min(population) AS world_population
+          FROM p WHERE country_name = 'World' GROUP BY year)
+SELECT year, world_population, areas_population, coalesce(n_areas, 0) AS n_areas,
+       areas_population / nullif(world_population, 0) AS share
+FROM areas FULL JOIN world USING (year)
+"""
+
 _BOUNDS = {"life_expectancy": "(x < 30 OR x > 85)", "birth_rate": "(x < 5 OR x > 50)",
            "death_rate": "(x < 3 OR x > 20)", "population": "(x < 0)"}
 

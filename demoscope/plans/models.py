@@ -5,14 +5,17 @@ All read ``area_panel`` (or the export) with repeated area-years counted once.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoscope.forecast import logistic, neural, pooled, series
 from demoscope.forecast.evaluate import score_predictions
-from demoscope.operators import growth
-from demoscope.operators.cleaning import unique_area_years
+from demoscope.operators import describe, growth
+from demoscope.operators.cleaning import dashboard_input, unique_area_years
 from demoscope.operators.reshape import POPULATION_SERIES, long_values
+from demoscope.session import work_dir
 from demoscope.sources.tables import area_panel, indicator_export
 
 
@@ -43,6 +46,28 @@ def continent_logistic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.continent_rollup(_panel(spark, data_dir))
 
 
+def logistic_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic curves fitted before 2016 beside the populations of 2016 to 2023."""
+    return logistic.area_backtest(_panel(spark, data_dir))
+
+
+def logistic_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and R2 of the logistic curves on the years they were not fitted to."""
+    return score_predictions(logistic_backtest(spark, data_dir), "logistic").drop("model")
+
+
+def group_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each continent's observed population, then the sum of its areas' forecasts to 2100."""
+    actual = describe.group_trend(dashboard_input(area_panel(spark, data_dir)), 0, 9999,
+                                  "population", "sum")
+    last = actual.groupBy("continent").agg(F.max("year").alias("last_actual"))
+    later = (logistic.continent_rollup(_panel(spark, data_dir)).join(last, "continent")
+             .where(F.col("year") > F.col("last_actual")))
+    return actual.select("continent", "year", F.lit("actual").alias("kind"), "value", "n_areas") \
+        .unionByName(later.select("continent", "year", F.lit("forecast").alias("kind"),
+                                  F.col("total_prediction").alias("value"), "n_areas"))
+
+
 def logistic_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.world_intervals(_panel(spark, data_dir))
 
@@ -56,11 +81,24 @@ def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled.random_forest_backtest(_panel(spark, data_dir))
+    return pooled.tree_backtest(_panel(spark, data_dir), pooled.random_forest())
 
 
 def boosted_trees_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled.boosted_trees_backtest(_panel(spark, data_dir))
+    return pooled.tree_backtest(_panel(spark, data_dir), pooled.boosted_trees())
+
+
+def tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World totals to 2050 by both tree ensembles, each area's last row carried forward."""
+    return _tree_forecasts(_panel(spark, data_dir))
+
+
+def _tree_forecasts(panel: DataFrame) -> DataFrame:
+    forest, boosted = (
+        pooled.tree_forecast(panel, regressor).select(F.lit(name).alias("model"), "*")
+        for name, regressor in (("random_forest", pooled.random_forest()),
+                                ("boosted_trees", pooled.boosted_trees())))
+    return forest.unionByName(boosted)
 
 
 def arimax_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +117,11 @@ def mlp_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return neural.mlp_backtest(_panel(spark, data_dir))
 
 
+def mlp_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and R2 of the dense network on the years it was not trained on."""
+    return score_predictions(mlp_backtest(spark, data_dir), "mlp").drop("model")
+
+
 def mlp_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return neural.mlp_history(_panel(spark, data_dir))
 
@@ -99,34 +142,65 @@ def series_lstm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return neural.series_lstm_fit(_panel(spark, data_dir))
 
 
+def _export_population(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
+    """Population per year of one area of the export, its smallest usable value each year."""
+    long = long_values(indicator_export(spark, data_dir), [POPULATION_SERIES])
+    return (long.where(F.col("country_name") == area)
+            .groupBy(F.col("country_name").alias("country"), "year")
+            .agg(F.min("value").alias("population")))
+
+
+def _lstm_forecast(series: DataFrame) -> DataFrame:
+    out = neural.series_lstm_forecast(series.withColumnRenamed("population", "p"))
+    return out.select(F.col("target_year").alias("year"), F.col("fitted").alias("prediction"))
+
+
 def world_series_lstm_forecast(spark: SparkSession, data_dir: str,
                                area: str = "World") -> DataFrame:
     """Recursive forecast to 2100 of one area's population row in the export."""
-    long = long_values(indicator_export(spark, data_dir), [POPULATION_SERIES])
-    series = (long.where(F.col("country_name") == area)
-              .groupBy(F.col("country_name").alias("country"), "year")
-              .agg(F.min("value").alias("p")))
-    out = neural.series_lstm_forecast(series)
-    return out.select(F.col("target_year").alias("year"), F.col("fitted").alias("prediction"))
+    return _lstm_forecast(_export_population(spark, data_dir, area))
 
 
 def world_series_lstm_fitted(spark: SparkSession, data_dir: str,
                              area: str = "World") -> DataFrame:
     """In-sample fitted values per target year of the same network."""
-    long = long_values(indicator_export(spark, data_dir), [POPULATION_SERIES])
-    series = (long.where(F.col("country_name") == area)
-              .groupBy(F.col("country_name").alias("country"), "year")
-              .agg(F.min("value").alias("population")))
+    series = _export_population(spark, data_dir, area)
     return neural.series_lstm_fit(series).select("target_year", "actual", "fitted")
 
 
+def world_models_2100(spark: SparkSession, data_dir: str, area: str = "World", end: int = 2100,
+                      out_dir: str | None = None) -> DataFrame:
+    """One area's observed population and its forecasts by three models, in persons.
+
+    A model that cannot be fitted has no rows; the table ``unfitted`` beside
+    the written forecasts names it.
+    """
+    root = out_dir or work_dir(spark, "world_models")
+    observed = _export_population(spark, data_dir, area)
+    arima = series.arima_forecast_rows(observed, (), end, last_seen=end)
+    forecasts = {
+        "arima": arima.where(F.col("status") == "ok"),
+        "logistic": logistic.area_forecast(observed, end),
+        "lstm": _lstm_forecast(observed),
+    }
+    out = observed.select(F.lit("actual").alias("model"), "year", F.col("population").alias("value"))
+    for name, rows in forecasts.items():
+        out = out.unionByName(rows.select(F.lit(name).alias("model"), "year",
+                                          F.col("prediction").alias("value")))
+    out.write.parquet(os.path.join(root, "forecasts"))
+    stored = spark.read.parquet(os.path.join(root, "forecasts"))
+    names = spark.createDataFrame([(name,) for name in forecasts], "model string")
+    names.join(stored, "model", "left_anti").write.parquet(os.path.join(root, "unfitted"))
+    return stored
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scoreboard of the five backtests over 2016 to 2023."""
     panel = _panel(spark, data_dir)
     runs = {
         "arimax": series.arimax_backtest(panel),
-        "random_forest": pooled.random_forest_backtest(panel),
-        "boosted_trees": pooled.boosted_trees_backtest(panel),
+        "random_forest": pooled.tree_backtest(panel, pooled.random_forest()),
+        "boosted_trees": pooled.tree_backtest(panel, pooled.boosted_trees()),
         "ridge": pooled.ridge_backtest(panel),
         "panel_lstm": neural.panel_lstm_backtest(panel)
         .withColumnRenamed("target_year", "year"),
@@ -144,7 +218,7 @@ def compare_models_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     actual = (growth.total_by_year(panel)
               .select(F.lit("actual").alias("model"), "year",
                       F.col("total_population").alias("total_prediction"), "n_areas"))
-    parts = [actual,
+    parts = [actual, _tree_forecasts(panel),
              pooled.ridge_forecast(panel).select(F.lit("ridge").alias("model"), "*"),
              series.arimax_forecast(panel, end=2050).select(F.lit("arimax").alias("model"), "*"),
              neural.panel_lstm_forecast(panel).select(F.lit("panel_lstm").alias("model"), "*")]

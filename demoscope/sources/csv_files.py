@@ -3,28 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
+from demoscope.functions.values import normalize_year_header
+from demoscope.sources.tables import YEARS
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             encoding: str = "UTF-8", missing: str = "..") -> DataFrame:
-    """Read a headed CSV file with quoted commas and a declared schema.
 
-    ``missing`` is the portal's marker for an absent value; it becomes null.
-    Latin-1 exports are read with ``encoding='ISO-8859-1'``.
+def read_portal_export(spark: SparkSession, path: str, name: str = "Country Name",
+                       series: str = "Series Name", encoding: str = "ISO-8859-1") -> DataFrame:
+    """A portal's wide CSV export with the columns of the table ``indicator_export``.
+
+    Year columns have headers such as ``1960 [YR1960]``; years that the file
+    lacks are null, other columns are left out.  Every value stays text as written.
     """
-    return (spark.read
-            .option("header", "true")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", "true")
-            .option("encoding", encoding)
-            .option("nullValue", missing)
-            .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(path))
+    raw = (spark.read.option("header", "true").option("escape", '"')
+           .option("encoding", encoding).option("mode", "FAILFAST").csv(path))
+    found = {normalize_year_header(c): F.col(f"`{c}`") for c in raw.columns}
+    return raw.select(
+        F.col(f"`{name}`").alias("country_name"), F.col(f"`{series}`").alias("series_name"),
+        *[found.get(str(y), F.lit(None)).cast("string").alias(f"yr{y}") for y in YEARS])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV, replacing whatever the folder held."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Write ``df`` as headed CSV to a new folder."""
+    df.write.option("header", "true").option("escape", '"').csv(path)

@@ -4,14 +4,16 @@ Files are read as a stream with the declared 66-column text schema.  A
 streaming aggregation keeps, per (country_name, series_name, year), the
 smallest usable value and the number of rows that gave one; its state lives
 in the checkpoint, so a restart resumes without loss or double counting.
-Each micro-batch upserts its changed keys: the batch's rows are written to
-their own ``batch_id=N`` folder (rewritten whole if the batch is replayed),
-and readers take each key's row from the latest batch.
+Each micro-batch upserts its changed keys: the batch's rows are written to a
+new folder under ``batch_id=N``, and readers take each key's row from the
+latest batch.  A replayed batch writes the same rows once more, which readers
+cannot tell apart, so nothing is ever replaced.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +33,12 @@ def observation_updates(export_stream: DataFrame) -> DataFrame:
 
 def _upsert(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
+        batch.write.parquet(os.path.join(table_dir, f"batch_id={batch_id}", f"attempt=a-{uuid.uuid4().hex}"))
     return write
 
 
 def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                 file_glob: str = "*.parquet", files_per_batch: int = 1,
+                 file_glob: str = "*.parquet", files_per_batch: int = 1000,
                  available_now: bool = True) -> StreamingQuery:
     """Start the ingestion stream from ``source_dir`` into ``table_dir``.
 
@@ -61,7 +63,7 @@ def read_observations(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-           file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+           file_glob: str = "*.parquet", files_per_batch: int = 1000) -> DataFrame:
     """Process every file present now, then return the observation table."""
     query = start_ingest(spark, source_dir, table_dir, checkpoint, file_glob, files_per_batch)
     query.awaitTermination()

@@ -4,11 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from demoscope.forecast import pooled
 from demoscope.forecast.curves import fit_logistic, logistic
-from demoscope.forecast.logistic import area_fits
+from demoscope.forecast.logistic import area_backtest, area_fits
 from demoscope.forecast.neural import SHARDS, _shards
 from demoscope.forecast.series import arimax_forecast
-from demoscope.plans import dashboard, panel
+from demoscope.operators.cleaning import dashboard_input
+from demoscope.operators.features import minmax_scale, minmax_unscale
+from demoscope.plans import dashboard, models, panel
 from demoscope.sources.tables import AREA_PANEL_SCHEMA, area_panel, read_table
 from demoscope.streaming.export_ingest import ingest
 
@@ -76,3 +79,55 @@ def test_more_rows_leave_the_number_of_shards(spark):
     for rows in (100, 20_000):
         areas = spark.range(rows).select(F.concat(F.lit("area "), "id").alias("country"))
         assert _shards(areas).select("shard").distinct().count() == SHARDS
+
+
+def test_tree_totals_stay_level_within_the_training_range(spark, data_root):
+    some = area_panel(spark, f"{data_root}/sf0.001").distinct()
+    train, _ = pooled.split(pooled.eligible_rows(some))
+    low, high = train.agg(F.min("population"), F.max("population")).first()
+    totals = pooled.tree_forecast(some, pooled.random_forest(trees=3, max_depth=5)).toPandas()
+    ridge = pooled.ridge_forecast(some).toPandas()
+    assert dict(zip(totals["year"], totals["n_areas"])) == dict(zip(ridge["year"], ridge["n_areas"]))
+    assert totals["total_prediction"].between(low * totals["n_areas"], high * totals["n_areas"]).all()
+    late = totals[totals["year"] >= 2024]["total_prediction"]
+    assert late.tolist() == pytest.approx([late.iloc[0]] * 27)
+
+
+def test_boosted_trees_halve_the_step(spark):
+    assert pooled.boosted_trees(rate=0.3).getStepSize() == 0.15
+
+
+def test_logistic_backtest_ignores_test_years(spark, data_root):
+    some = area_panel(spark, f"{data_root}/sf0.001").distinct()
+    names = [r[0] for r in some.where("year = 2022").select("country").distinct().orderBy("country").limit(4).collect()]
+    some = some.where(F.col("country").isin(names))
+    later = some.withColumn("population", F.col("population") * F.when(F.col("year") < 2016, 1).otherwise(3))
+    first, second = (area_backtest(rows).orderBy("country", "year").toPandas() for rows in (some, later))
+    assert len(first) > 0 and first["year"].between(2016, 2023).all()
+    assert second["prediction"].tolist() == pytest.approx(first["prediction"].tolist())
+    assert second["actual"].tolist() == pytest.approx((3 * first["actual"]).tolist())
+
+
+def test_continent_forecasts_follow_the_observed_years(spark, data_root):
+    rows = models.group_trend_forecast(spark, f"{data_root}/sf0.001").toPandas()
+    ends = rows.groupby(["continent", "kind"])["year"].agg(["min", "max"]).unstack()
+    assert (ends["min"]["forecast"] > ends["max"]["actual"]).all()
+    assert (ends["max"]["forecast"] == 2100).all()
+    observed = dashboard.group_trend(spark, f"{data_root}/sf0.001").toPandas()
+    assert (rows["kind"] == "actual").sum() == len(observed)
+
+
+def test_unscaling_gives_back_the_population(spark, data_root):
+    scaled = minmax_unscale(minmax_scale(area_panel(spark, f"{data_root}/sf0.001").distinct()))
+    off = scaled.where((F.col("hi") > F.col("lo")) & (F.abs(F.col("restored") / F.col("population") - 1) > 1e-9))
+    assert off.isEmpty()
+
+
+def test_median_estimate_is_near_the_median(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    got = dashboard.approx_group_median(spark, folder).toPandas().set_index(["year", "continent"])
+    cleaned = dashboard_input(area_panel(spark, folder)).toPandas()
+    rows = cleaned[np.isfinite(cleaned["gdp_per_capita"].astype(float))]
+    for key, values in rows.groupby(["year", "continent"])["gdp_per_capita"]:
+        below = (values < got.loc[key, "median_estimate"]).sum()
+        assert got.loc[key, "n"] == len(values) and abs(below - len(values) / 2) <= 1

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 
 from demoscope.plans import export as x
-from demoscope.streaming.export_ingest import ingest, read_observations, start_ingest
+from demoscope.streaming.export_ingest import _upsert, ingest, read_observations, start_ingest
 from tests.helpers import assert_matches, duck_query
 
 KEYS = ["country_name", "series_name", "year"]
@@ -44,7 +44,7 @@ def test_result_independent_of_batches_and_restarts(spark, data_root):
     for i, part in enumerate(parts[2:], start=2):
         part.coalesce(1).write.parquet(os.path.join(work, f"stage{i}"))
         deliver(i)
-    result = ingest(spark, source, table, checkpoint)
+    result = ingest(spark, source, table, checkpoint, files_per_batch=1)
     whole = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
     whole_dir = os.path.join(work, "whole")
     whole.write.parquet(whole_dir)
@@ -57,3 +57,11 @@ def test_result_independent_of_batches_and_restarts(spark, data_root):
 def _as_result(df):
     from tests.helpers import Result, _norm
     return Result(df.columns, [tuple(_norm(v) for v in r) for r in df.collect()])
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    batch = spark.createDataFrame([("Area", "Series", 2000, 1.5, 2)],
+                                  "country_name string, series_name string, year int, value double, n_sources long")
+    for _ in range(2):
+        _upsert(str(tmp_path / "table"))(batch, 7)
+    assert read_observations(spark, str(tmp_path / "table")).collect() == batch.collect()
