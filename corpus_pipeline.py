@@ -21,9 +21,14 @@ from demoscope.sources.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Each row as the struct ``doc`` with an ``id`` of its own, as document ids may repeat."""
-    return docs.select(F.struct("*").alias("doc"), F.struct(
-        F.col("doc_id"), F.monotonically_increasing_id().alias("row")).alias("id"))
+    """Each row as the struct ``doc`` with an ``id`` of its own, as document ids may repeat.
+
+    Row numbers follow from how files are split among tasks, which changes as
+    a cluster gains or loses executors.  They are written down, so that every
+    later step reads the same ones.
+    """
+    return stored(docs.select(F.struct("*").alias("doc"), F.struct(
+        F.col("doc_id"), F.monotonically_increasing_id().alias("row")).alias("id")), "numbered")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
