@@ -20,15 +20,19 @@ from demoscope.llm.words import word_count
 from demoscope.sources.tables import read_table
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Each row as the struct ``doc`` with an ``id`` of its own, as document ids may repeat.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``doc`` with an ``id`` made of its content, as document ids may repeat.
 
-    Row numbers follow from how files are split among tasks, which changes as
-    a cluster gains or loses executors.  They are written down, so that every
-    later step reads the same ones.
+    Row numbers would not do: they follow from how files are split among
+    tasks, which changes as a cluster gains or loses executors.
     """
-    return stored(docs.select(F.struct("*").alias("doc"), F.struct(
-        F.col("doc_id"), F.monotonically_increasing_id().alias("row")).alias("id")), "numbered")
+    return docs.select(F.struct("*").alias("doc"), F.struct(
+        "doc_id", "source", F.xxhash64("text").alias("text")).alias("id"))
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """One row of each ``id``; repetitions are dropped before rows are shuffled."""
+    return rows.dropDuplicates(["id"])
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,23 +47,24 @@ def drop_toxic_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    rows = _numbered(docs)
+    """Keep the document with the smallest id of every group of near-duplicates, once."""
+    rows = _keyed(docs)
     groups = near_duplicates(rows.select("id", "doc.text"), key="id", shingle=3, max_bits=3)
-    first = groups.where(F.col("id") == F.col("component_id")).select("id")
-    return rows.join(first, "id", "left_semi").select("doc.*")
+    first = groups.where(F.col("id") == F.col("component_id")).select("id").distinct()
+    return _once(rows).join(first, "id").select("doc.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights.
 
     A repetition in part counts as a whole one from half the document on.
+    Rows that agree in id, source and text share their repetitions.
     """
-    rows = _numbered(docs)
+    rows = _keyed(docs)
     taken = mix_sources(rows.select("id", "doc.source", "doc.text"), word_count(F.col("text")), key="id")
     copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    chosen = taken.select("id", copies.alias("copies")).where("copies > 0")
-    return (rows.join(chosen, "id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    chosen = taken.groupBy("id").agg(F.sum(copies).cast("int").alias("copies")).where("copies > 0")
+    return (_once(rows).join(chosen, "id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select("doc.*"))
 
 
