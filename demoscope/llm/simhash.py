@@ -152,7 +152,9 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within ``max_bits``.
 
     Within a group only a spanning tree of its links is returned, so the
-    output stays below one row per fingerprint and block of bits.
+    output stays below one row per fingerprint and block of bits.  Different
+    ways of dividing can end at the same bits; a group holds each fingerprint
+    once all the same.
     """
     spark = prints.sparkSession
 
@@ -194,7 +196,8 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         fit = rows.join(large, ["mask", "value"], "left_anti")
         ready = fit if ready is None else ready.unionByName(fit)
         masks = {m: _children(m, max_bits) for inner in masks.values() for m in inner}
-        rows = stored(spread(rows.join(large, ["mask", "value"], "left_semi"), masks), "simhash-split")
+        rows = stored(spread(rows.join(large, ["mask", "value"], "left_semi"), masks).distinct(),
+                      "simhash-split")
     rows = rows if ready is None else ready.unionByName(rows)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (rows.select("mask", "value", "fingerprint").repartition(parts, "mask", "value")

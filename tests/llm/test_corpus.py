@@ -70,6 +70,15 @@ def test_trie_join_loses_no_link(spark, monkeypatch, limit):
     assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
 
+def test_groups_divided_three_times_hold_each_fingerprint_once(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "GROUP_LIMIT", 30)
+    high = [int(x) for x in np.random.default_rng(5).integers(0, 1 << 31, 20)]
+    prints = sorted(x << 32 | 0x1234 for v in high for x in (v, v ^ 5))
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"))
+    found = {r["node"]: r["root"] for r in simhash.connected(links).collect()}
+    assert [found.get(p, p) for p in prints] == [prints[i] for i in components(prints)]
+
+
 def test_near_duplicate_groups_of_odd_documents(docs):
     rows = odd_documents()
     prints = [simhash.fingerprint((r[1] or "").encode()) for r in rows]
