@@ -5,11 +5,12 @@ whose nodes are the last 0 to 5 bytes.  A node estimates the next bit from
 its counts (Krichevsky-Trofimov), and context-tree weighting mixes the
 estimates of all depths by how well each would have coded the corpus.
 
-All counts cover the whole training corpus and are summed by Spark.  Tasks
-get two tables of bounded size: tree nodes with at least a fixed share of
-all positions, and words with at least a fixed share of all words.  Rarer
-contexts are pooled in their parent node.  Rarer words are looked up by a
-join.
+All counts cover the whole training corpus, and every context seen there has
+its node, so more text gives a finer model.  The tree is divided by the last
+three bytes and weighed by Spark tasks; only contexts of up to two bytes
+meet on the driver.  The result is a table of every distinct byte in context
+with its log probability.  Scoring tasks get the most frequent bytes and
+words in tables of bounded size and look up the others by a join.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ from demoscope.llm.store import stored
 from demoscope.llm.words import text_chunks, word_hashes
 
 DEPTH = 5
-NODE_SHARE = 1 << 18  # a node needs one in so many positions: at most 8 times as many per depth
+TOP = 2  # contexts of up to so many bytes are few in any corpus
+GRAM_SHARE = 1 << 21  # tasks hold bytes in context seen once in so many positions or more
 WORD_SHARE = 1 << 20  # a word needs one in so many tokens: at most as many words
 SMOOTHING = 0.1
 _END = b"\n"
 _HELD = 1 << 21
-_MEMO_BITS = 21
+_CHUNK = 1 << 18
+_SLOT_BITS = 22
 GRAM, WORD = 0, 1
 
 
@@ -56,19 +59,18 @@ def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return codes[coded], np.cumsum(lengths) - lengths
 
 
-def _tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    if counts is None:
-        keys = np.sort(keys)
-    else:
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
+def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
     firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
-    sums = np.diff(np.r_[firsts, len(keys)]) if counts is None else np.add.reduceat(counts, firsts)
-    return keys[firsts], sums
+    return keys[firsts], np.add.reduceat(counts, firsts) if len(keys) else counts
+
 
+def corpus_counts(docs: DataFrame, text: str, in_training: Column) -> DataFrame:
+    """Counts of every byte with its context and of every training word (``kind``, ``key``).
 
-def corpus_counts(docs: DataFrame, text: str) -> DataFrame:
-    """Counts ``n`` of every byte with its context and of every word (``kind``, ``key``)."""
+    ``n`` counts training rows and ``uses`` all rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {GRAM: [], WORD: []}
@@ -78,15 +80,19 @@ def corpus_counts(docs: DataFrame, text: str) -> DataFrame:
             held[kind] = [(keys, counts)]
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys.view(np.int64)),
-                 pa.array(counts)], ["kind", "key", "n"])
+                 pa.array(counts[:, 0]), pa.array(counts[:, 1])], ["kind", "key", "n", "uses"])
 
         for batch in batches:
             texts = [t.as_py() or b"" for t in batch.column(0).cast(pa.binary())]
+            training = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             for lo, hi in text_chunks(texts, 1 << 22):
                 words = [t.lower().split() for t in texts[lo:hi]]
-                tokens = word_hashes([w for ws in words for w in ws] + [_END] * len(words))[:, 0]
-                for kind, keys in ((GRAM, grams(words)[0]), (WORD, tokens)):
-                    held[kind].append(_tally(keys))
+                codes, starts = grams(words)
+                used = np.repeat(training[lo:hi], np.diff(np.r_[starts, len(codes)]))
+                learned = [ws for ws, t in zip(words, training[lo:hi], strict=True) if t]
+                tokens = word_hashes([w for ws in learned for w in ws] + [_END] * len(learned))[:, 0]
+                for kind, keys, n in ((GRAM, codes, used), (WORD, tokens, np.ones(len(tokens), np.int64))):
+                    held[kind].append(_tally(keys, np.stack([n, np.ones_like(n)], axis=1)))
                     if sum(len(k) for k, _ in held[kind]) > 2 * _HELD:
                         full = flush(kind)
                         if full.num_rows > _HELD:
@@ -96,27 +102,31 @@ def corpus_counts(docs: DataFrame, text: str) -> DataFrame:
             if held[kind]:
                 yield flush(kind)
 
-    return (docs.select(F.col(text).cast("string")).mapInArrow(run, "kind int, key long, n long")
-            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    return (docs.select(F.col(text).cast("string"), F.coalesce(in_training, F.lit(False)))
+            .mapInArrow(run, "kind int, key long, n long, uses long")
+            .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
 
 
-def tree_nodes(counts: DataFrame, depth: int, least: float) -> tuple[np.ndarray, ...]:
-    """Sorted nodes of one depth with the number of 0 and 1 bits seen there.
+def _decisions(keys: np.ndarray, bit: int, depth: int) -> np.ndarray:
+    """The node of ``depth`` where each coded byte decides its ``bit``.
 
     A node's key holds its context bytes above the decision's number: 1 for
-    the first bit of a byte, then 2 or 3, and so on.
+    the first bit of a byte, then 2 or 3, and so on.  The lower bytes of a key
+    are thus the key of its parent.
     """
-    mask = (1 << 8 * (depth + 1)) - 1
-    cut = counts.groupBy(F.col("key").bitwiseAND(mask).alias("key")).agg(F.sum("n").alias("n"))
-    rows = (cut.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(7)))).select(
-        F.expr("((key >> 8) << 8) | (1 << bit) | ((key & 255) >> (8 - bit))").alias("node"),
-        F.expr("(key >> (7 - bit)) & 1").alias("one"), "n")
-        .groupBy("node").agg(F.sum(F.expr("n * (1 - one)")).alias("zeros"),
-                             F.sum(F.expr("n * one")).alias("ones"))
-        .where(F.col("zeros") + F.col("ones") >= (least if depth else 0)).toArrow())
-    node, zeros, ones = (rows.column(c).to_numpy() for c in ("node", "zeros", "ones"))
-    order = np.argsort(node)
-    return node[order].astype(np.uint64), zeros[order].astype(float), ones[order].astype(float)
+    context = (keys >> 8) & ((1 << 8 * depth) - 1)
+    return context << 8 | 1 << bit | (keys & 255) >> (8 - bit)
+
+
+def tree_levels(keys: np.ndarray, counts: np.ndarray, depths: range) -> list[tuple[np.ndarray, ...]]:
+    """Per depth the sorted nodes with the number of 0 and 1 bits seen there."""
+    ones = np.concatenate([counts * (keys >> (7 - bit) & 1) for bit in range(8)])
+    both = np.stack([np.tile(counts, 8) - ones, ones], axis=1)
+    levels = []
+    for depth in depths:
+        node, sums = _tally(np.concatenate([_decisions(keys, bit, depth) for bit in range(8)]), both)
+        levels.append((node, sums[:, 0].astype(float), sums[:, 1].astype(float)))
+    return levels
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -132,83 +142,121 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
             - np.log(np.pi))
 
 
-def weigh(levels: list[tuple[np.ndarray, ...]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per depth the nodes and the probability of a 1 for contexts that end there.
+def _parents(levels: list[tuple[np.ndarray, ...]], at: int, depth: int) -> np.ndarray:
+    return np.searchsorted(levels[at - 1][0], levels[at][0] & ((1 << 8 * depth) - 1))
+
 
-    Going up, a node's weight compares its own estimate with the product of
-    its children; going down, the estimates along the path are mixed.
-    Children too rare to be kept act as one more child.
+def weigh(levels: list[tuple[np.ndarray, ...]], first: int,
+          below: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Log probability of the topmost nodes' bits, and per level the weight of a node's own estimate.
+
+    ``levels`` start at depth ``first``.  A node's weight compares its own
+    estimate with the product of its children, ``below`` for the last level.
     """
-    parents, weights, pooled = [], [None] * len(levels), [None] * len(levels)
-    for depth in range(1, len(levels)):
-        mask = np.uint64((1 << 8 * depth) - 1)
-        node = levels[depth][0]
-        inner = (((node >> np.uint64(8)) & (mask >> np.uint64(8) if depth == 1 else
-                 np.uint64((1 << 8 * (depth - 1)) - 1))) << np.uint64(8)) | (node & np.uint64(255))
-        parents.append(np.searchsorted(levels[depth - 1][0], inner))
-    below = None
-    for depth in reversed(range(len(levels))):
-        node, zeros, ones = levels[depth]
-        own = _log_kt(zeros, ones)
+    weights: list[np.ndarray] = []
+    for at in reversed(range(len(levels))):
+        node, zeros, ones = levels[at]
+        total = own = _log_kt(zeros, ones)
         if below is None:
-            total, share = own, np.ones(len(node))
-            rest = (zeros * 0, ones * 0)
+            weights.append(np.ones(len(node)))
         else:
-            up, (_, z, o) = parents[depth], levels[depth + 1]
-            rest = tuple(all_ - np.bincount(up, kept, len(node))
-                         for all_, kept in ((zeros, z), (ones, o)))
-            split = np.bincount(up, below, len(node)) + _log_kt(*rest)
-            total = np.logaddexp(own, split) - np.log(2)
-            share = np.exp(own - np.log(2) - total)
-        below, weights[depth] = total, share
-        pooled[depth] = (rest[1] + 0.5) / (rest[0] + rest[1] + 1)
-    out, mixed, left = [], None, None
-    for depth, (node, zeros, ones) in enumerate(levels):
-        estimate, share = (ones + 0.5) / (zeros + ones + 1), weights[depth]
-        before = (0.0, 1.0) if depth == 0 else (mixed[parents[depth - 1]], left[parents[depth - 1]])
-        mixed = before[0] + before[1] * share * estimate
-        left = before[1] * (1 - share)
-        out.append((node, (mixed + left * pooled[depth]).astype(np.float32)))
-    return out
-
-
-class ByteScorer:
-    """Log10 probabilities of bytes in context, remembered between calls."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.levels = levels
-        self.keys = np.zeros(1 << _MEMO_BITS, dtype=np.uint64)
-        self.values = np.full(1 << _MEMO_BITS, np.nan, dtype=np.float32)
-
-    def _compute(self, codes: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(codes))
+            total = np.logaddexp(own, below) - np.log(2)
+            weights.append(np.exp(own - np.log(2) - total))
+        if at:
+            below = np.bincount(_parents(levels, at, first + at), total, len(levels[at - 1][0]))
+    return total, weights[::-1]
+
+
+def mix(levels: list[tuple[np.ndarray, ...]], weights: list[np.ndarray], first: int,
+        mixed: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of a 1 gathered down to the last level, and the weight left for deeper nodes.
+
+    ``mixed`` and ``left`` are those of the parents of the first level's nodes.
+    """
+    for at, ((_, zeros, ones), weight) in enumerate(zip(levels, weights, strict=True)):
+        if at:
+            up = _parents(levels, at, first + at)
+            mixed, left = mixed[up], left[up]
+        mixed = mixed + left * weight * (ones + 0.5) / (zeros + ones + 1)
+        left = left * (1 - weight)
+    return mixed, left
+
+
+def gram_scores(seen: DataFrame) -> DataFrame:
+    """Log10 probability ``gain`` of every byte in context (``key``, ``n``, ``uses``)."""
+    spark = seen.sparkSession
+    deep = range(TOP + 1, DEPTH + 1)
+    inner = (1 << 8 * (TOP + 1)) - 1
+
+    def by_context(run, schema: str) -> DataFrame:
+        def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = np.zeros((4, 0), dtype=np.int64)
+            for batch in batches:
+                held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+                if held.shape[1] > _CHUNK:
+                    done = int(np.searchsorted(held[0], held[0, -1]))
+                    if done:
+                        yield run(*held[1:, :done])
+                        held = held[:, done:]
+            if held.shape[1]:
+                yield run(*held[1:])
+
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        context = F.shiftright("key", 8).bitwiseAND(inner).alias("context")
+        return (seen.select(context, "key", "n", "uses").repartition(parts, "context")
+                .sortWithinPartitions("context").mapInArrow(chunks, schema))
+
+    def evidence(keys: np.ndarray, counts: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+        levels = tree_levels(keys, counts, deep)
+        total, _ = weigh(levels, TOP + 1)
+        node, place = np.unique(levels[0][0] & inner, return_inverse=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(node), pa.array(np.bincount(place, total, len(node)))], ["node", "total"])
+
+    below = (by_context(evidence, "node long, total double").groupBy("node")
+             .agg(F.sum("total").alias("total")).orderBy("node").toArrow())
+    short = seen.groupBy(F.col("key").bitwiseAND(inner).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    top = tree_levels(short.column("key").to_numpy(), short.column("n").to_numpy(), range(TOP + 1))
+    _, weights = weigh(top, 0, below.column("total").to_numpy())
+    mixed, left = mix(top, weights, 0, np.zeros(len(top[0][0])), np.ones(len(top[0][0])))
+    shared = spark.sparkContext.broadcast((top[-1][0], mixed, left))
+
+    def scores(keys: np.ndarray, counts: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+        nodes, mixed, left = shared.value
+        levels = tree_levels(keys, counts, deep)
+        up = np.searchsorted(nodes, levels[0][0] & inner)
+        chance, _ = mix(levels, weigh(levels, TOP + 1)[1], TOP + 1, mixed[up], left[up])
+        gain = np.zeros(len(keys))
         for bit in range(8):
-            decision = np.uint64(1 << bit) | ((codes & np.uint64(255)) >> np.uint64(8 - bit))
-            chance, open_ = np.full(len(codes), 0.5), np.arange(len(codes))
-            for depth in reversed(range(len(self.levels))):
-                nodes, ones = self.levels[depth]
-                if not len(nodes):
-                    continue
-                context = (codes[open_] >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
-                wanted = (context << np.uint64(8)) | decision[open_]
-                at = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
-                hit = nodes[at] == wanted
-                chance[open_[hit]] = ones[at[hit]]
-                open_ = open_[~hit]
-            one = (codes >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            out += np.log10(np.where(one, chance, 1 - chance))
-        return out
+            one = chance[np.searchsorted(levels[-1][0], _decisions(keys, bit, DEPTH))]
+            gain += np.log10(np.where(keys >> (7 - bit) & 1 == 1, one, 1 - one))
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(uses), pa.array(gain)],
+                                          ["key", "uses", "gain"])
+
+    return by_context(scores, "key long, uses long, gain double")
+
+
+class GramTable:
+    """Log10 probabilities of frequent bytes in context; NaN for all others."""
+
+    def __init__(self, keys: np.ndarray, gains: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.gains = keys[order], gains[order]
+        self.slots = np.full(1 << _SLOT_BITS, -1, dtype=np.int32)
+        self.slots[self._slot(self.keys)] = np.arange(len(keys))
+
+    @staticmethod
+    def _slot(codes: np.ndarray) -> np.ndarray:
+        return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
 
     def score(self, codes: np.ndarray) -> np.ndarray:
-        slots = (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _MEMO_BITS)
-        found = self.values[slots]
-        missed = np.flatnonzero((self.keys[slots] != codes) | np.isnan(found))
-        if len(missed):
-            new, places = np.unique(codes[missed], return_inverse=True)
-            values = self._compute(new).astype(np.float32)
-            found[missed] = values[places]
-            at = (new * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _MEMO_BITS)
-            self.keys[at], self.values[at] = new, values
+        if not len(self.keys):
+            return np.full(len(codes), np.nan)
+        at = self.slots[self._slot(codes)]
+        missed = np.flatnonzero(self.keys[at] != codes)
+        at[missed] = np.minimum(np.searchsorted(self.keys, codes[missed]), len(self.keys) - 1)
+        found = self.gains[at]
+        found[missed[self.keys[at[missed]] != codes[missed]]] = np.nan
         return found
 
 
@@ -224,30 +272,34 @@ def score_documents(docs: DataFrame, in_training: Column, key: str = "doc_id",
     Without training rows every bit has probability one half.
     """
     spark = docs.sparkSession
-    counts = stored(corpus_counts(docs.where(in_training), text), "corpus-counts")
+    counts = stored(corpus_counts(docs, text, in_training), "corpus-counts")
     totals = {row["kind"]: row for row in counts.groupBy("kind").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()}
-    positions = totals[GRAM]["n"] if GRAM in totals else 0
+        F.sum("n").alias("n"), F.sum("uses").alias("uses"), F.count(F.lit(1)).alias("distinct")).collect()}
+    positions = totals[GRAM]["uses"] if GRAM in totals else 0
     tokens, distinct = (totals[WORD]["n"], totals[WORD]["distinct"]) if WORD in totals else (0, 0)
     below = tokens + SMOOTHING * (distinct + 1)
-    seen = counts.where(F.col("kind") == GRAM)
-    levels = weigh([tree_nodes(seen, depth, positions / NODE_SHARE) for depth in range(DEPTH + 1)])
+    scored = stored(gram_scores(counts.where(F.col("kind") == GRAM).select("key", "n", "uses")), "byte-scores")
+    common = F.col("uses") >= positions / GRAM_SHARE
+    held = scored.where(common).toArrow()
+    table = GramTable(held.column("key").to_numpy().view(np.uint64), held.column("gain").to_numpy())
     words = counts.where(F.col("kind") == WORD).select("key", "n")
     frequent = words.where(F.col("n") >= tokens / WORD_SHARE).toArrow()
     names = frequent.column("key").to_numpy().view(np.uint64)
     order = np.argsort(names)
     gains = np.log10((frequent.column("n").to_numpy()[order] + SMOOTHING) / below)
-    shared = spark.sparkContext.broadcast((ByteScorer(levels), names[order], gains))
+    shared = spark.sparkContext.broadcast((table, names[order], gains))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer, names, gains = shared.value
+        table, names, gains = shared.value
         for batch in batches:
             row_ids = batch.column(0).to_numpy()
             texts = [t.as_py() or b"" for t in batch.column(2).cast(pa.binary())]
             for lo, hi in text_chunks(texts, 1 << 21):
                 words = [t.lower().split() for t in texts[lo:hi]]
                 codes, starts = grams(words)
-                score = np.add.reduceat(scorer.score(codes).astype(np.float64), starts)
+                found = table.score(codes)
+                unusual = np.flatnonzero(np.isnan(found))
+                score = np.add.reduceat(np.nan_to_num(found), starts)
                 sizes = np.diff(np.r_[starts, len(codes)])
                 lengths = np.array([len(ws) + 1 for ws in words])
                 hashes = word_hashes([w for ws in words for w in (*ws, _END)])[:, 0]
@@ -257,8 +309,11 @@ def score_documents(docs: DataFrame, in_training: Column, key: str = "doc_id",
                 base = np.add.reduceat(np.where(known, gains[at], 0) if len(names) else known * 0.0,
                                        firsts)
                 rare = np.flatnonzero(~known)
-                owner = np.repeat(row_ids[lo:hi], lengths)[rare]
-                n, m = hi - lo, len(rare)
+                owner = np.r_[np.repeat(row_ids[lo:hi], lengths)[rare],
+                              np.repeat(row_ids[lo:hi], sizes)[unusual]]
+                wanted = np.r_[hashes[rare], codes[unusual]].view(np.int64)
+                kinds = np.repeat(np.array([WORD, GRAM], dtype=np.int32), [len(rare), len(unusual)])
+                n, m = hi - lo, len(owner)
 
                 def column(values: np.ndarray, kind: pa.DataType, m: int = m) -> pa.Array:
                     return pa.concat_arrays([pa.array(values).cast(kind), pa.nulls(m, kind)])
@@ -269,24 +324,31 @@ def score_documents(docs: DataFrame, in_training: Column, key: str = "doc_id",
                     column(lengths, pa.int64()), column(np.add.reduceat(known.astype(np.int64), firsts),
                                                         pa.int64()),
                     column(base, pa.float64()), column(score, pa.float64()), column(sizes, pa.int64()),
-                    pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(hashes[rare].view(np.int64))]),
-                ], ["row", "key", "n_tokens", "n_known", "base", "score", "n_bytes", "word"])
+                    pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(wanted)]),
+                    pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array(kinds)]),
+                ], ["row", "key", "n_tokens", "n_known", "base", "score", "n_bytes", "rare", "kind"])
 
     kind = docs.select(key).schema[0].dataType.simpleString()
     parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key),
                         F.col(text).cast("string")).mapInArrow(
         run, f"row long, key {kind}, n_tokens long, n_known long, base double, score double, "
-             "n_bytes long, word long")
-    # Rows that carry a document's own sums meet no word; their hash only spreads them.
-    parts = parts.withColumn("lookup", F.coalesce("word", F.xxhash64("row")))
-    rare = F.col("word").isNotNull()
-    joined = parts.join(words.withColumnRenamed("key", "lookup"), "lookup", "left")
-    gain = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / F.lit(float(below)))
+             "n_bytes long, rare long, kind int")
+    # Rows that carry a document's own sums meet nothing; their hash only spreads them.
+    parts = parts.withColumn("lookup", F.coalesce("rare", F.xxhash64("row"))).withColumn(
+        "kind", F.coalesce("kind", F.lit(-1)))
+    rest = words.select(F.lit(WORD).alias("kind"), F.col("key").alias("lookup"),
+                        F.log10((F.col("n") + SMOOTHING) / F.lit(float(below))).alias("gain")).unionByName(
+        scored.where(~common).select(F.lit(GRAM).alias("kind"), F.col("key").alias("lookup"), "gain"))
+    joined = parts.join(rest, ["kind", "lookup"], "left")
+    word, gram = F.col("kind") == WORD, F.col("kind") == GRAM
+    unknown = F.log10(F.lit(SMOOTHING) / F.lit(float(below)))
     return (joined.groupBy("row").agg(
         F.max("key").alias(key), F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.count(F.when(rare & F.col("n").isNotNull(), 1))).alias("n_known"),
-        (F.sum("base") + F.coalesce(F.sum(F.when(rare, gain)), F.lit(0.0))).alias("base_score"),
-        F.sum("score").alias("score"), F.sum("n_bytes").alias("n_bytes"))
+        (F.sum("n_known") + F.count(F.when(word, F.col("gain")))).alias("n_known"),
+        (F.sum("base") + F.coalesce(F.sum(F.when(word, F.coalesce("gain", unknown))), F.lit(0.0)))
+        .alias("base_score"),
+        (F.sum("score") + F.coalesce(F.sum(F.when(gram, F.col("gain"))), F.lit(0.0))).alias("score"),
+        F.sum("n_bytes").alias("n_bytes"))
         .select(key, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                 "base_score", "score",
                 (-F.col("score") / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte")))

@@ -143,6 +143,16 @@ def test_language_model_scores(docs):
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_rare_contexts_are_learned_in_a_large_corpus(spark):
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("abcdefgh "), 50_000)) for _ in range(40)]
+    phrase = "".join(rng.choice(list("jklmnopqrstuvwxyz"), 200))
+    rows = list(enumerate([*texts, *[phrase] * 6]))
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") != 45)
+    found = {r["doc_id"]: r["bits_per_byte"] for r in got.collect()}
+    assert found[44] == pytest.approx(found[45]) and found[45] < 2
+
+
 def encoded(text):
     tool = Tokenizer.from_file(f"{tokenizer_folder()}/byte_bpe_50k.json")
     tool.encode_special_tokens = True
