@@ -69,8 +69,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay all documents out in training sequences of 1024 tokens."""
-    return pack_documents(docs)
+    """Lay all documents out in training sequences of 1024 tokens, token ids included."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -67,3 +67,9 @@ def test_sequences_hold_every_mixed_document(spark, folder):
         assert row["offset"] == used[row["sequence_id"]]
         used[row["sequence_id"]] += row["length"]
     assert used and max(used.values()) <= 1024
+
+
+def test_sequences_hold_their_token_ids(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, "three")], "doc_id long, text string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert len(rows) == 2 and all(len(r["ids"]) == 4 * r["length"] for r in rows)
