@@ -15,7 +15,9 @@ words in tables of bounded size and look up the others by a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demoscope.llm.store import stored
-from demoscope.llm.words import text_chunks, word_hashes
+from demoscope.llm.words import word_hashes
 
 DEPTH = 5
 TOP = 2  # contexts of up to so many bytes are few in any corpus
@@ -31,32 +33,70 @@ GRAM_SHARE = 1 << 21  # tasks hold bytes in context seen once in so many positio
 WORD_SHARE = 1 << 20  # a word needs one in so many tokens: at most as many words
 SMOOTHING = 0.1
 _END = b"\n"
-_HELD = 1 << 21
-_CHUNK = 1 << 18
+_SPACE = re.compile(rb"\s")
+_WINDOW = 1 << 18  # bytes of text that a task turns into numbers at once
+_HELD = 1 << 18  # distinct keys that a counting task gathers before it hands them on
+_CHUNK = 1 << 16
 _SLOT_BITS = 22
 GRAM, WORD = 0, 1
 
 
-def closed(words: list[bytes]) -> bytes:
-    """A text as the model codes it: single spaces between words, then an end byte."""
-    return _END * DEPTH + b" ".join(words) + _END
+def _name(word: bytes) -> bytes:
+    """What stands for a word when it is hashed: a digest for a very long one."""
+    return word if len(word) <= 1024 else hashlib.blake2b(word).digest()
 
 
-def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each coded byte with its context, and where each text starts.
+def _windows(text: bytes) -> Iterator[tuple[bytes, list[bytes]]]:
+    """The coded bytes of a text, each window after the context of its first byte, and the text's tokens.
+
+    A text is coded in lower case as its words, joined by single spaces and
+    closed by an end byte.  However long it is, a window holds about
+    ``_WINDOW`` bytes.
+    """
+    context, begin, started = _END * DEPTH, 0, False
+    while begin <= len(text):
+        cut = _SPACE.search(text, begin + _WINDOW)
+        end = cut.start() if cut else len(text)
+        words = text[begin:end].lower().split()
+        data = (b" " if started and words else b"") + b" ".join(words) + (b"" if cut else _END)
+        tokens = words if cut else [*words, _END]
+        for at in range(0, len(data), _WINDOW):
+            part = context + data[at:at + _WINDOW]
+            yield part, tokens
+            context, tokens = part[-DEPTH:], []
+        started = started or bool(words)
+        begin = end + 1
+
+
+def _chunks(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, list[bytes], list[list[bytes]]]]:
+    """The windows of all texts in chunks of bounded size: row numbers, coded bytes and tokens."""
+    rows, windows, tokens, held = [], [], [], 0
+    for row, text in enumerate(texts):
+        for window, words in _windows(text):
+            rows.append(row)
+            windows.append(window)
+            tokens.append(words)
+            held += len(window)
+            if held >= _WINDOW:
+                yield np.array(rows), windows, tokens
+                rows, windows, tokens, held = [], [], [], 0
+    if rows:
+        yield np.array(rows), windows, tokens
+
+
+def grams(windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each coded byte with its context, and how many each window has.
 
     The byte is in the lowest 8 bits, the byte before it in the next 8 bits.
     """
-    joined = [closed(words) for words in texts]
-    data = np.frombuffer(b"".join(joined), dtype=np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, joined), dtype=np.int64, count=len(joined))
+    data = np.frombuffer(b"".join(windows), dtype=np.uint8).astype(np.uint64)
+    lengths = np.fromiter(map(len, windows), dtype=np.int64, count=len(windows))
     codes = data.copy()
     for back in range(1, DEPTH + 1):
         codes[back:] |= data[:-back] << np.uint64(8 * back)
     coded = np.ones(len(data), dtype=bool)
     coded[((np.cumsum(lengths) - lengths)[:, None] + np.arange(DEPTH)).ravel()] = False
-    lengths -= DEPTH
-    return codes[coded], np.cumsum(lengths) - lengths
+    return codes[coded], lengths - DEPTH
 
 
 def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,44 +106,46 @@ def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[firsts], np.add.reduceat(counts, firsts) if len(keys) else counts
 
 
-def corpus_counts(docs: DataFrame, text: str, in_training: Column) -> DataFrame:
-    """Counts of every byte with its context and of every training word (``kind``, ``key``).
+def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of bytes in context and training words over batches of texts and training flags.
 
-    ``n`` counts training rows and ``uses`` all rows.
+    A key may come out several times, each with the counts of a part.
     """
+    held: dict[int, list] = {GRAM: [], WORD: []}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {GRAM: [], WORD: []}
+    def flush(kind: int) -> pa.RecordBatch:
+        keys, counts = _tally(*map(np.concatenate, zip(*held[kind], strict=True)))
+        held[kind] = [(keys, counts)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys.view(np.int64)),
+             pa.array(counts[:, 0]), pa.array(counts[:, 1])], ["kind", "key", "n", "uses"])
+
+    for batch in batches:
+        training = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+        for rows, windows, words in _chunks(t.as_py() or b"" for t in batch.column(0).cast(pa.binary())):
+            codes, sizes = grams(windows)
+            tokens = word_hashes([_name(w) for row, ws in zip(rows, words, strict=True)
+                                  if training[row] for w in ws])[:, 0]
+            for kind, keys, n in ((GRAM, codes, np.repeat(training[rows], sizes)),
+                                  (WORD, tokens, np.ones(len(tokens), np.int64))):
+                held[kind].append(_tally(keys, np.stack([n, np.ones_like(n)], axis=1)))
+                if sum(len(k) for k, _ in held[kind]) > 2 * _HELD:
+                    full = flush(kind)
+                    if full.num_rows > _HELD:
+                        held[kind] = []
+                        yield full
+    for kind in held:
+        if held[kind]:
+            yield flush(kind)
 
-        def flush(kind: int) -> pa.RecordBatch:
-            keys, counts = _tally(*map(np.concatenate, zip(*held[kind], strict=True)))
-            held[kind] = [(keys, counts)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys.view(np.int64)),
-                 pa.array(counts[:, 0]), pa.array(counts[:, 1])], ["kind", "key", "n", "uses"])
 
-        for batch in batches:
-            texts = [t.as_py() or b"" for t in batch.column(0).cast(pa.binary())]
-            training = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for lo, hi in text_chunks(texts, 1 << 22):
-                words = [t.lower().split() for t in texts[lo:hi]]
-                codes, starts = grams(words)
-                used = np.repeat(training[lo:hi], np.diff(np.r_[starts, len(codes)]))
-                learned = [ws for ws, t in zip(words, training[lo:hi], strict=True) if t]
-                tokens = word_hashes([w for ws in learned for w in ws] + [_END] * len(learned))[:, 0]
-                for kind, keys, n in ((GRAM, codes, used), (WORD, tokens, np.ones(len(tokens), np.int64))):
-                    held[kind].append(_tally(keys, np.stack([n, np.ones_like(n)], axis=1)))
-                    if sum(len(k) for k, _ in held[kind]) > 2 * _HELD:
-                        full = flush(kind)
-                        if full.num_rows > _HELD:
-                            held[kind] = []
-                            yield full
-        for kind in held:
-            if held[kind]:
-                yield flush(kind)
+def corpus_counts(docs: DataFrame, text: str, in_training: Column) -> DataFrame:
+    """Counts of every byte with its context and of every training word (``kind``, ``key``).
 
+    ``n`` counts training rows and ``uses`` all rows.
+    """
     return (docs.select(F.col(text).cast("string"), F.coalesce(in_training, F.lit(False)))
-            .mapInArrow(run, "kind int, key long, n long, uses long")
+            .mapInArrow(count_batches, "kind int, key long, n long, uses long")
             .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
 
 
@@ -182,58 +224,82 @@ def mix(levels: list[tuple[np.ndarray, ...]], weights: list[np.ndarray], first:
     return mixed, left
 
 
+def _deep_chances(keys: np.ndarray, counts: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    """What contexts of more than ``TOP`` bytes say about the coded bytes of ``keys``.
+
+    Rows with a ``key`` hold the probability of each of its eight bits given
+    by those contexts alone; rows with a ``node`` the log probability of all
+    bits below a context of ``TOP`` bytes.
+    """
+    levels = tree_levels(keys, counts, range(TOP + 1, DEPTH + 1))
+    total, weights = weigh(levels, TOP + 1)
+    ones, _ = mix(levels, weights, TOP + 1, np.zeros(len(total)), np.ones(len(total)))
+    chances = np.empty((len(keys), 8), dtype=np.float32)
+    for bit in range(8):
+        one = ones[np.searchsorted(levels[-1][0], _decisions(keys, bit, DEPTH))]
+        chances[:, bit] = np.where(keys >> (7 - bit) & 1 == 1, one, 1 - one)
+    node, place = np.unique(levels[0][0] & ((1 << 8 * (TOP + 1)) - 1), return_inverse=True)
+    n, m = len(keys), len(node)
+    packed = pa.Array.from_buffers(pa.binary(32), n, [None, pa.py_buffer(chances.tobytes())]).cast(pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.concat_arrays([pa.array(keys), pa.nulls(m, pa.int64())]),
+         pa.concat_arrays([pa.array(uses), pa.nulls(m, pa.int64())]),
+         pa.concat_arrays([packed, pa.nulls(m, pa.binary())]),
+         pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(node)]),
+         pa.concat_arrays([pa.nulls(n, pa.float64()), pa.array(np.bincount(place, total, m))])],
+        ["key", "uses", "chances", "node", "total"])
+
+
 def gram_scores(seen: DataFrame) -> DataFrame:
-    """Log10 probability ``gain`` of every byte in context (``key``, ``n``, ``uses``)."""
+    """Log10 probability ``gain`` of every byte in context (``key``, ``n``, ``uses``).
+
+    Deep contexts are weighed in one pass, each with all that share its last
+    three bytes.  Their joint evidence then sets the weights of the few short
+    contexts, which a second pass over the written rows mixes in.
+    """
     spark = seen.sparkSession
-    deep = range(TOP + 1, DEPTH + 1)
     inner = (1 << 8 * (TOP + 1)) - 1
 
-    def by_context(run, schema: str) -> DataFrame:
-        def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = np.zeros((4, 0), dtype=np.int64)
-            for batch in batches:
-                held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-                if held.shape[1] > _CHUNK:
-                    done = int(np.searchsorted(held[0], held[0, -1]))
-                    if done:
-                        yield run(*held[1:, :done])
-                        held = held[:, done:]
-            if held.shape[1]:
-                yield run(*held[1:])
-
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        context = F.shiftright("key", 8).bitwiseAND(inner).alias("context")
-        return (seen.select(context, "key", "n", "uses").repartition(parts, "context")
-                .sortWithinPartitions("context").mapInArrow(chunks, schema))
-
-    def evidence(keys: np.ndarray, counts: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
-        levels = tree_levels(keys, counts, deep)
-        total, _ = weigh(levels, TOP + 1)
-        node, place = np.unique(levels[0][0] & inner, return_inverse=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(node), pa.array(np.bincount(place, total, len(node)))], ["node", "total"])
-
-    below = (by_context(evidence, "node long, total double").groupBy("node")
-             .agg(F.sum("total").alias("total")).orderBy("node").toArrow())
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((4, 0), dtype=np.int64)
+        for batch in batches:
+            held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            if held.shape[1] > _CHUNK:
+                done = int(np.searchsorted(held[0], held[0, -1]))
+                if done:
+                    yield _deep_chances(*held[1:, :done])
+                    held = held[:, done:]
+        if held.shape[1]:
+            yield _deep_chances(*held[1:])
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    context = F.shiftright("key", 8).bitwiseAND(inner).alias("context")
+    deep = stored(seen.select(context, "key", "n", "uses").repartition(parts, "context")
+                  .sortWithinPartitions("context")
+                  .mapInArrow(weighed, "key long, uses long, chances binary, node long, total double"),
+                  "deep-contexts")
+    below = deep.where("node is not null").groupBy("node").agg(F.sum("total").alias("total")).orderBy("node").toArrow()
     short = seen.groupBy(F.col("key").bitwiseAND(inner).alias("key")).agg(F.sum("n").alias("n")).toArrow()
     top = tree_levels(short.column("key").to_numpy(), short.column("n").to_numpy(), range(TOP + 1))
     _, weights = weigh(top, 0, below.column("total").to_numpy())
     mixed, left = mix(top, weights, 0, np.zeros(len(top[0][0])), np.ones(len(top[0][0])))
     shared = spark.sparkContext.broadcast((top[-1][0], mixed, left))
 
-    def scores(keys: np.ndarray, counts: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, mixed, left = shared.value
-        levels = tree_levels(keys, counts, deep)
-        up = np.searchsorted(nodes, levels[0][0] & inner)
-        chance, _ = mix(levels, weigh(levels, TOP + 1)[1], TOP + 1, mixed[up], left[up])
-        gain = np.zeros(len(keys))
-        for bit in range(8):
-            one = chance[np.searchsorted(levels[-1][0], _decisions(keys, bit, DEPTH))]
-            gain += np.log10(np.where(keys >> (7 - bit) & 1 == 1, one, 1 - one))
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(uses), pa.array(gain)],
-                                          ["key", "uses", "gain"])
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            chances = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=np.float32).reshape(-1, 8)
+            gain = np.zeros(len(keys))
+            for bit in range(8):
+                at = np.searchsorted(nodes, _decisions(keys, bit, TOP))
+                short = np.where(keys >> (7 - bit) & 1 == 1, mixed[at], 1 - left[at] - mixed[at])
+                gain += np.log10(short + left[at] * chances[:, bit])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(gain)],
+                                             ["key", "uses", "gain"])
 
-    return by_context(scores, "key long, uses long, gain double")
+    return (deep.where("key is not null").select("key", "uses", "chances")
+            .mapInArrow(scores, "key long, uses long, gain double"))
 
 
 class GramTable:
@@ -269,7 +335,9 @@ def score_documents(docs: DataFrame, in_training: Column, key: str = "doc_id",
     training), ``train_tokens``, ``base_score`` (log10 probability by smoothed
     word frequencies), ``score`` (log10 probability by the byte model) and
     ``bits_per_byte``.  A null text is empty and consists of the end token.
-    Without training rows every bit has probability one half.
+    Without training rows every bit has probability one half.  Texts of any
+    length are read in windows of a quarter of a megabyte, so a task's memory does not
+    grow with them.
     """
     spark = docs.sparkSession
     counts = stored(corpus_counts(docs, text, in_training), "corpus-counts")
@@ -293,36 +361,31 @@ def score_documents(docs: DataFrame, in_training: Column, key: str = "doc_id",
         table, names, gains = shared.value
         for batch in batches:
             row_ids = batch.column(0).to_numpy()
-            texts = [t.as_py() or b"" for t in batch.column(2).cast(pa.binary())]
-            for lo, hi in text_chunks(texts, 1 << 21):
-                words = [t.lower().split() for t in texts[lo:hi]]
-                codes, starts = grams(words)
+            for rows, windows, words in _chunks(t.as_py() or b"" for t in batch.column(2).cast(pa.binary())):
+                codes, sizes = grams(windows)
                 found = table.score(codes)
                 unusual = np.flatnonzero(np.isnan(found))
-                score = np.add.reduceat(np.nan_to_num(found), starts)
-                sizes = np.diff(np.r_[starts, len(codes)])
-                lengths = np.array([len(ws) + 1 for ws in words])
-                hashes = word_hashes([w for ws in words for w in (*ws, _END)])[:, 0]
+                lengths = np.array([len(ws) for ws in words])
+                hashes = word_hashes([_name(w) for ws in words for w in ws])[:, 0]
                 at = np.minimum(np.searchsorted(names, hashes), max(len(names) - 1, 0))
                 known = names[at] == hashes if len(names) else np.zeros(len(hashes), dtype=bool)
-                firsts = np.cumsum(lengths) - lengths
-                base = np.add.reduceat(np.where(known, gains[at], 0) if len(names) else known * 0.0,
-                                       firsts)
                 rare = np.flatnonzero(~known)
-                owner = np.r_[np.repeat(row_ids[lo:hi], lengths)[rare],
-                              np.repeat(row_ids[lo:hi], sizes)[unusual]]
+                n, part = len(rows), np.arange(len(rows))
+                byte_part, word_part = np.repeat(part, sizes), np.repeat(part, lengths)
+                score = np.bincount(byte_part, np.nan_to_num(found), n)
+                base = np.bincount(word_part[known], gains[at[known]], n)
+                owner = row_ids[rows[np.r_[word_part[rare], byte_part[unusual]]]]
                 wanted = np.r_[hashes[rare], codes[unusual]].view(np.int64)
                 kinds = np.repeat(np.array([WORD, GRAM], dtype=np.int32), [len(rare), len(unusual)])
-                n, m = hi - lo, len(owner)
+                m = len(owner)
 
                 def column(values: np.ndarray, kind: pa.DataType, m: int = m) -> pa.Array:
                     return pa.concat_arrays([pa.array(values).cast(kind), pa.nulls(m, kind)])
 
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.r_[row_ids[lo:hi], owner]),
-                    pa.concat_arrays([batch.column(1).slice(lo, n), pa.nulls(m, batch.column(1).type)]),
-                    column(lengths, pa.int64()), column(np.add.reduceat(known.astype(np.int64), firsts),
-                                                        pa.int64()),
+                    pa.array(np.r_[row_ids[rows], owner]),
+                    pa.concat_arrays([batch.column(1).take(pa.array(rows)), pa.nulls(m, batch.column(1).type)]),
+                    column(lengths, pa.int64()), column(np.bincount(word_part[known], minlength=n), pa.int64()),
                     column(base, pa.float64()), column(score, pa.float64()), column(sizes, pa.int64()),
                     pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(wanted)]),
                     pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array(kinds)]),

@@ -1,7 +1,9 @@
-"""Text quality by a factorisation machine over hashed words and structure."""
+"""Text quality by a factorisation machine over hashed words, structure and metadata."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,29 +36,35 @@ def structure(text: bytes, words: list[bytes]) -> np.ndarray:
     return np.arange(STATS) * LEVELS + np.clip(levels, 0, LEVELS - 1).astype(int)
 
 
-def feature_ids(texts: list[bytes]) -> list[np.ndarray]:
-    """Per text its structure buckets, then one bucket per word."""
+def feature_ids(texts: list[bytes], metadata: np.ndarray | None = None) -> list[np.ndarray]:
+    """Per text its structure buckets, one bucket per metadata value (by powers of two), then its words'."""
     if not texts:
         return []
+    if metadata is None:
+        metadata = np.zeros((len(texts), 0))
+    finite = np.where(np.isfinite(metadata), np.abs(metadata), 0)
+    levels = np.minimum(np.log2(1 + finite), LEVELS - 1).astype(np.int32)
+    levels += STATS * LEVELS + BUCKETS + LEVELS * np.arange(metadata.shape[1], dtype=np.int32)
     words = [text.split() for text in texts]
     hashes = word_hashes([w.lower() for ws in words for w in ws])[:, 0]
     ids = (hashes % np.uint64(BUCKETS)).astype(np.int32) + STATS * LEVELS
     parts = np.split(ids, np.cumsum([len(ws) for ws in words])[:-1])
-    return [np.r_[structure(text, ws), part].astype(np.int32)
-            for text, ws, part in zip(texts, words, parts, strict=True)]
+    return [np.r_[structure(text, ws), level, part].astype(np.int32)
+            for text, ws, level, part in zip(texts, words, levels, parts, strict=True)]
 
 
 class FactorisationMachine:
     """Linear weights and low-rank pairwise interactions.
 
-    A structure bucket has value 1 and each of a text's n words 1 / sqrt(n).
+    A structure or metadata bucket has value 1 and each of a text's n words 1 / sqrt(n).
     The sum over all pairs equals half the square of the sum minus the sum
     of squares, so scoring is linear in the number of features.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, metadata: int = 0) -> None:
         rng = np.random.default_rng(0)
-        total = BUCKETS + STATS * LEVELS
+        self.fixed = STATS + metadata
+        total = BUCKETS + self.fixed * LEVELS
         self.bias = 0.0
         self.weights = np.zeros((total, 1 + FACTORS), dtype=np.float32)
         self.weights[:, 1:] = rng.normal(0, 0.02, (total, FACTORS))
@@ -64,9 +72,9 @@ class FactorisationMachine:
     def _sums(self, texts: list[np.ndarray]):
         lengths = np.array([len(t) for t in texts])
         ids = np.concatenate(texts)
-        values = np.repeat(1 / np.sqrt(np.maximum(lengths - STATS, 1)), lengths).astype(np.float32)
+        values = np.repeat(1 / np.sqrt(np.maximum(lengths - self.fixed, 1)), lengths).astype(np.float32)
         starts = np.cumsum(lengths) - lengths
-        values[(starts[:, None] + np.arange(STATS)).ravel()] = 1
+        values[(starts[:, None] + np.arange(self.fixed)).ravel()] = 1
         parts = self.weights[ids] * values[:, None]
         sums = np.add.reduceat(parts, starts, axis=0)
         squares = np.add.reduceat(parts[:, 1:] ** 2, starts, axis=0)
@@ -98,23 +106,25 @@ class FactorisationMachine:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, in_training: Column, key: str = "doc_id",
-                  text: str = "text", label: str = "quality", per_class: int = 4000) -> DataFrame:
+                  text: str = "text", label: str = "quality", per_class: int = 4000,
+                  metadata: Sequence[str] = ()) -> DataFrame:
     """Score every whole text; each row comes back as the struct ``doc`` with its ``score``.
 
     The model is fitted on at most ``per_class`` labelled texts of each class
     among labels where ``in_training`` holds.  Scores (0 to 1, higher is
-    better) only depend on the text.  Null and empty texts are scored by
+    better) depend on the text and on the number columns ``metadata``
+    (missing values count as zero) alone.  Null and empty texts are scored by
     their structure.  Without labels all scores are near the prior.
     """
     targets, texts, shift, _ = labelled_sample(
-        docs, labels, key, text, label, in_training, feature_ids, per_class)
-    model = FactorisationMachine()
+        docs, labels, key, text, label, in_training, feature_ids, per_class, numbers=metadata)
+    model = FactorisationMachine(len(metadata))
     if len(texts):
         model.fit(texts, targets)
     model.bias += shift
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(texts: list[bytes]) -> np.ndarray:
-        return 1 / (1 + np.exp(-shared.value.logits(feature_ids(texts)).astype(np.float64)))
+    def score(texts: list[bytes], values: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-shared.value.logits(feature_ids(texts, values)).astype(np.float64)))
 
-    return score_texts(docs, text, score)
+    return score_texts(docs, text, score, metadata)

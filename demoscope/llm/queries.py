@@ -91,8 +91,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document as the classifier sees it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = score_quality(docs, read_table(spark, data_dir, "labels"), fold(F.col("doc_id"), 4) != 2)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "n_chars")
+    scored = score_quality(docs, read_table(spark, data_dir, "labels"), fold(F.col("doc_id"), 4) != 2,
+                           metadata=["n_chars"])
     return scored.select(
         "doc.doc_id", _held_out(F.col("doc.doc_id"), 4, 2).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +12,30 @@ from pyspark.sql import functions as F
 
 from demoscope.llm.words import text_chunks
 
-Features = Callable[[list[bytes]], list[np.ndarray]]
+# From texts, and one row of numbers per text, to one feature array per text.
+Features = Callable[[list[bytes], np.ndarray], list[np.ndarray]]
+
+
+def _numbers(columns: Sequence[str]) -> Column:
+    """Number columns as one array; missing values are zero."""
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns]).cast("array<double>")
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    flat = np.asarray(column.flatten(), dtype=np.float64)
+    return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
                     in_training: Column, features: Features, per_class: int,
-                    also: str | None = None) -> tuple[np.ndarray, list[np.ndarray], float, list]:
+                    also: str | None = None, numbers: Sequence[str] = (),
+                    longest: int = 1 << 20) -> tuple[np.ndarray, list[np.ndarray], float, list]:
     """Features of up to ``per_class`` labelled documents of each class.
 
+    Where documents share a labelled key, one of them is used.  Documents of
+    more than ``longest`` bytes are not learned from, which bounds what the
+    driver receives.
+
     Documents are chosen by the hash of their key, among rows of ``labels``
     where ``in_training`` holds.  Returns the 0/1 targets, the feature
     arrays, the correction to add to a logit learned on this sample so that
@@ -36,14 +52,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = features([t.as_py() or b"" for t in batch.column(0).cast(pa.binary())])
+            found = features([t.as_py() or b"" for t in batch.column(0).cast(pa.binary())],
+                             _matrix(batch.column(4)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array([x.tobytes() for x in found], pa.binary()),
                  batch.column(2), batch.column(3)], ["label", "features", "order", "also"])
 
-    rows = (docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
-                        extra.cast("string").alias("also"))
-            .join(chosen, "key").select("text", "label", F.xxhash64("key", "text").alias("order"), "also")
+    content = F.struct(F.col(text).cast("string").alias("text"), extra.cast("string").alias("also"),
+                       _numbers(numbers).alias("numbers"))
+    rows = (docs.where(F.coalesce(F.octet_length(F.col(text).cast("string")), F.lit(0)) <= longest)
+            .select(F.col(key).alias("key"), content.alias("content")).join(chosen, "key")
+            .groupBy("key", "label").agg(F.min_by("content", F.xxhash64("content")).alias("content"))
+            .select("content.text", "label", F.xxhash64("key", "content.text").alias("order"),
+                    "content.also", "content.numbers")
             .mapInArrow(run, "label int, features binary, order long, also string")
             .toArrow().to_pandas().sort_values("order"))
     targets = rows["label"].to_numpy(dtype=np.float64)
@@ -53,15 +74,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
             share - math.log((ones + 0.5) / (len(targets) - ones + 0.5)), rows["also"].tolist())
 
 
-def score_texts(docs: DataFrame, text: str, score: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+def score_texts(docs: DataFrame, text: str, score: Callable[[list[bytes], np.ndarray], np.ndarray],
+                numbers: Sequence[str] = ()) -> DataFrame:
     """Every row as the struct ``doc`` with the ``score`` of its whole text (null: empty)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.as_py() or b"" for t in batch.column(1).cast(pa.binary())]
-            scores = [score(texts[lo:hi]) for lo, hi in text_chunks(texts)]
+            values = _matrix(batch.column(2))
+            scores = [score(texts[lo:hi], values[lo:hi]) for lo, hi in text_chunks(texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.concatenate([np.zeros(0), *scores]))], ["doc", "score"])
 
-    packed = docs.select(F.struct("*").alias("doc"), F.col(text).cast("string").alias("text"))
+    packed = docs.select(F.struct("*").alias("doc"), F.col(text).cast("string").alias("text"),
+                         _numbers(numbers).alias("numbers"))
     kind = packed.schema["doc"].dataType.simpleString()
     return packed.mapInArrow(run, f"doc {kind}, score double")

@@ -14,6 +14,7 @@ from demoscope.llm.store import stored
 
 QUERY_BLOCK = 1 << 15
 _TILE = 1 << 10
+FAN_IN = 32
 
 
 def whole_vectors(vectors: DataFrame, key: str, vector: str, scale: float) -> DataFrame:
@@ -63,6 +64,23 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 
+def merge_lists(lists: DataFrame, group: list[str], order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of every group, numbered by ``rank``, from lists of ``k`` rows per task.
+
+    Lists of neighbouring tasks are cut to ``k`` rows in rounds, so that no
+    task receives the lists of all others.
+    """
+    parts = lists.rdd.getNumPartitions()
+    lists = lists.withColumn("part", F.spark_partition_id())
+    while True:
+        parts = -(-parts // FAN_IN)
+        near = Window.partitionBy(*group, "part").orderBy(*order)
+        lists = (lists.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int") if parts > 1 else F.lit(0))
+                 .withColumn("rank", F.row_number().over(near)).where(F.col("rank") <= k))
+        if parts <= 1:
+            return lists.drop("part")
+
+
 def top_products(vectors: DataFrame, is_query: Column, key: str = "vec_id",
                  vector: str = "embedding", k: int = 10, scale: float = 1024.0) -> DataFrame:
     """The ``k`` rows with the highest inner product for every query row.
@@ -76,8 +94,8 @@ def top_products(vectors: DataFrame, is_query: Column, key: str = "vec_id",
     counts once; repeated candidate rows each take a rank.
 
     Queries go out in blocks of 32,768, the only data that every task holds.
-    Each task keeps the best ``k`` per query while candidates stream by, and
-    Spark merges the tasks' lists.
+    Each task keeps the best ``k`` per query while candidates stream by.  The
+    tasks' lists are merged as a tree, ``FAN_IN`` lists into one at a time.
     """
     spark = vectors.sparkSession
     candidates = whole_vectors(vectors, key, vector, scale)
@@ -125,7 +143,5 @@ def top_products(vectors: DataFrame, is_query: Column, key: str = "vec_id",
     if ids or not found:
         found.append(search(ids, rows) if ids else spark.createDataFrame(
             [], "query_id long, vec_id long, score long"))
-    lists = reduce(DataFrame.unionByName, found)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (lists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return merge_lists(reduce(DataFrame.unionByName, found), ["query_id"], [F.desc("score"), F.col("vec_id")],
+                       k).select("query_id", "rank", "vec_id", "score")

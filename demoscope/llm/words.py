@@ -16,6 +16,7 @@ SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 
 _BASE = 0x9E3779B97F4A7C15 | 1
+_BLOCK = 1 << 20  # bytes of words hashed at once
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SYMBOLS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _POWERS: dict[int, np.ndarray] = {}
@@ -72,6 +73,9 @@ def word_hashes(words: list[bytes], prefixes: tuple[int, ...] = ()) -> np.ndarra
     """
     if not words:
         return np.zeros((0, 1 + len(prefixes)), dtype=np.uint64)
+    blocks = list(text_chunks(words, _BLOCK))
+    if len(blocks) > 1:
+        return np.concatenate([word_hashes(words[lo:hi], prefixes) for lo, hi in blocks])
     data = np.frombuffer(b" ".join(words), dtype=np.uint8)
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     ends = np.cumsum(lengths + 1) - 1

@@ -1,19 +1,22 @@
 """Near-duplicates, mixing, language model, token counts, packing and vector search."""
 
+import tracemalloc
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from math import exp, lgamma, log, log10, pi
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from demoscope.llm import simhash
-from demoscope.llm.byte_model import score_documents
-from demoscope.llm.encoder import tokenizer_folder
+from demoscope.llm.byte_model import count_batches, score_documents
+from demoscope.llm.encoder import encoder, tokenizer_folder
 from demoscope.llm.mixing import mix_sources
-from demoscope.llm.packing import cutting_patterns, pack_documents
+from demoscope.llm.packing import cutting_patterns, length_classes, pack_documents
 from demoscope.llm.token_counts import section_tokens
 from demoscope.llm.top_vectors import top_products
 from demoscope.llm.words import word_count
@@ -153,12 +156,83 @@ def test_rare_contexts_are_learned_in_a_large_corpus(spark):
     assert found[44] == pytest.approx(found[45]) and found[45] < 2
 
 
+def test_score_equals_a_plain_recursion(spark):
+    texts = ["abab abba", "abab", "", "baab x abab abab", "xyz abba"]
+    training = [True, True, True, False, True]
+    depth = 5
+
+    def bits(text):
+        """Each bit with the decisions before it in its byte and the five bytes before that."""
+        data = b"\n" * depth + b" ".join(text.encode().split()) + b"\n"
+        for at in range(depth, len(data)):
+            for bit in range(8):
+                yield data[at - depth:at], data[at] >> (8 - bit) | 1 << bit, data[at] >> (7 - bit) & 1
+
+    seen = defaultdict(lambda: [0, 0])
+    for text in (t for t, used in zip(texts, training, strict=True) if used):
+        for context, place, bit in bits(text):
+            for size in range(depth + 1):
+                seen[place, context[depth - size:]][bit] += 1
+
+    def own(node):
+        zeros, ones = seen.get(node, (0, 0))
+        return lgamma(zeros + 0.5) + lgamma(ones + 0.5) - lgamma(zeros + ones + 1) - log(pi)
+
+    def mixed(node):
+        place, context = node
+        if len(context) == depth:
+            return own(node)
+        below = sum(mixed((place, bytes([b]) + context)) for b in b"abxyz \n"
+                    if (place, bytes([b]) + context) in seen)
+        return log(exp(own(node)) / 2 + exp(below) / 2)
+
+    def chance(place, context, size=0):
+        node = place, context[depth - size:]
+        zeros, ones = seen.get(node, (0, 0))
+        here = (ones + 0.5) / (zeros + ones + 1)
+        if size == depth:
+            return here
+        weight = exp(own(node) - log(2) - mixed(node))
+        return weight * here + (1 - weight) * chance(place, context, size + 1)
+
+    want = [sum(log10(one if bit else 1 - one) for context, place, bit in bits(text)
+                for one in [chance(place, context)]) for text in texts]
+    docs = spark.createDataFrame(list(zip(range(5), texts, training, strict=True)), "doc_id long, text string, t boolean")
+    got = {r["doc_id"]: r["score"] for r in score_documents(docs, F.col("t")).collect()}
+    assert [got[i] for i in range(5)] == pytest.approx(want, rel=1e-5)
+
+
+def test_a_long_text_is_counted_in_bounded_memory():
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz      ", dtype=np.uint8)
+    text = letters[np.random.default_rng(0).integers(0, 32, 16 << 20, dtype=np.uint8)].tobytes()
+    batch = pa.RecordBatch.from_arrays([pa.array([text.decode()]), pa.array([True])], ["text", "training"])
+    before, positions = pa.total_allocated_bytes(), 0
+    tracemalloc.start()
+    for part in count_batches(iter([batch])):
+        assert pa.total_allocated_bytes() - before < 100 << 20
+        positions += int(np.asarray(part.column("n"))[np.asarray(part.column("kind")) == 0].sum())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    assert positions == len(b" ".join(text.split())) + 1
+
+
 def encoded(text):
     tool = Tokenizer.from_file(f"{tokenizer_folder()}/byte_bpe_50k.json")
-    tool.encode_special_tokens = True
     return tool.encode(text or "", add_special_tokens=False)
 
 
+@pytest.mark.parametrize("text", [
+    "a" + " " * 2_000_000 + "b", "\n" * 700_000, "a<|endoftext|>b <|endoftext|>", "\t \u3000" * 50_000 + "x"])
+def test_ids_are_those_of_the_definition_file(text):
+    tool = encoder(tokenizer_folder())
+    ids = tool.encode(text)
+    assert ids.tolist() == encoded(text).ids
+    assert tool.byte_lengths[ids].sum() == len(text.encode())
+    plain = tool.encode(text, special=False)
+    assert 50256 not in plain and tool.byte_lengths[plain].sum() == len(text.encode())
+
+
 def test_sections_hold_all_tokens_of_a_document(docs):
     got = section_tokens(docs.where("doc_id < 20")).collect()
     for row in {r[0]: r for r in odd_documents() if r[0] is not None and r[0] < 20}.values():
@@ -189,8 +263,9 @@ def test_packing_is_an_exact_round_trip(docs):
     got = pack_documents(docs, with_ids=True).collect()
     pieces, places = {}, {}
     for r in got:
-        assert zlib.crc32(r["ids"]) == r["ids_crc32"] and len(r["ids"]) == 4 * r["length"]
-        pieces.setdefault((r["doc_id"], r["doc_tokens"]), {})[r["start"]] = r["ids"]
+        ids = np.frombuffer(r["ids"], dtype="<u2").astype("<u4").tobytes()
+        assert zlib.crc32(ids) == r["ids_crc32"] and len(ids) == 4 * r["length"]
+        pieces.setdefault((r["doc_id"], r["doc_tokens"]), {})[r["start"]] = ids
         places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     for row in rows:
         want = np.array([*encoded(row[1]).ids, 0], dtype="<u4").tobytes()
@@ -205,6 +280,20 @@ def test_packing_is_an_exact_round_trip(docs):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", ["", "a b c d e f g h", "<|endoftext|>" * 32])
+def test_short_texts_fill_sequences(spark, text):
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    sequences, tokens = pack_documents(docs).agg(F.countDistinct("sequence_id"), F.sum("length")).first()
+    assert tokens / 1024 / sequences > 0.97
+
+
+def test_length_classes_waste_least():
+    demand = np.zeros(64, dtype=np.int64)
+    demand[[2, 3, 9, 10, 30, 31, 63]] = 5, 1, 1, 7, 2, 9, 1
+    assert length_classes(demand, 7).tolist() == [3, 4, 10, 11, 31, 32, 64]
+    assert length_classes(demand, 4).tolist() == [4, 11, 32, 64]
+
+
 def test_patterns_use_every_piece_and_fill_sequences():
     demand = np.bincount(np.random.default_rng(0).integers(0, 127, 5000), minlength=128)
     plan = cutting_patterns(demand)
@@ -226,4 +315,5 @@ def test_top_products_equal_a_full_search(spark):
         ((sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q),
         key=lambda x: (-x[0], x[1]))[:10], 1)]
     assert sorted(map(tuple, got)) == want
+    assert sorted(map(tuple, top_products(vectors.repartition(70), F.col("vec_id") % 100 == 0).collect())) == want
     assert top_products(vectors.limit(0), F.lit(True)).count() == 0

@@ -72,7 +72,8 @@ def test_classifiers_on_held_out_texts(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     truth = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     training = F.col("doc_id") % 4 != 1
-    for scored, label in ((score_toxicity(docs, truth, training), 2), (score_quality(docs, truth, training), 1)):
+    for scored, label in ((score_toxicity(docs, truth, training), 2), (score_quality(docs, truth, training), 1),
+                          (score_quality(docs, truth, training, metadata=["score"]), 1)):
         found = {r[0]: r[1] for r in scored.select("doc.doc_id", "score").collect()}
         assert len(found) == len(rows) and all(0 <= s <= 1 for s in found.values())
         assert found[1000] == found[1001]

@@ -54,6 +54,22 @@ def test_one_document_of_each_group_stays(spark, documents, folder):
         t for t in texts if t and t.strip()}
 
 
+def test_filters_drop_what_they_reject_and_nothing_else(spark, folder):
+    rng = np.random.default_rng(9)
+    words = vocabulary(rng)
+    rows = [(100 + i, text_of(rng, words, 60, 90), "en", "a", 0.1, "y") for i in range(240)]
+    toxic = [r[0] for r in rows if r[0] % 4 == 0]
+    rows = [(i, t.replace(" ", " grobian ", 3) if i in toxic else t, *rest)  # a made-up insult
+            for i, t, *rest in rows]
+    junk = [(900, "few words", "en", "a", 0.1, "y"), (901, "the same eight words come here again now " * 9,
+                                                      "en", "a", 0.1, "y")]
+    kept = corpus_pipeline.keep_good_texts(spark, spark.createDataFrame(rows + junk, SCHEMA), folder)
+    assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in rows}
+    clean = corpus_pipeline.drop_toxic_texts(spark, spark.createDataFrame(rows, SCHEMA), folder)
+    assert clean.columns == SCHEMA.replace(",", "").split()[::2]
+    assert {r["doc_id"] for r in clean.collect()} == {r[0] for r in rows} - set(toxic)
+
+
 def test_every_stage_takes_an_empty_table(spark, documents, folder):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents.limit(0), folder).count() == 0, name
@@ -72,4 +88,4 @@ def test_sequences_hold_every_mixed_document(spark, folder):
 def test_sequences_hold_their_token_ids(spark):
     docs = spark.createDataFrame([(1, "one two"), (2, "three")], "doc_id long, text string")
     rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
-    assert len(rows) == 2 and all(len(r["ids"]) == 4 * r["length"] for r in rows)
+    assert len(rows) == 2 and all(len(r["ids"]) == 2 * r["length"] for r in rows)
