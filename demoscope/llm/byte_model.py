@@ -99,7 +99,8 @@ def grams(windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes[coded], lengths - DEPTH
 
 
-def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with its summed counts."""
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
@@ -114,7 +115,7 @@ def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     held: dict[int, list] = {GRAM: [], WORD: []}
 
     def flush(kind: int) -> pa.RecordBatch:
-        keys, counts = _tally(*map(np.concatenate, zip(*held[kind], strict=True)))
+        keys, counts = tally(*map(np.concatenate, zip(*held[kind], strict=True)))
         held[kind] = [(keys, counts)]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys.view(np.int64)),
@@ -128,7 +129,7 @@ def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                   if training[row] for w in ws])[:, 0]
             for kind, keys, n in ((GRAM, codes, np.repeat(training[rows], sizes)),
                                   (WORD, tokens, np.ones(len(tokens), np.int64))):
-                held[kind].append(_tally(keys, np.stack([n, np.ones_like(n)], axis=1)))
+                held[kind].append(tally(keys, np.stack([n, np.ones_like(n)], axis=1)))
                 if sum(len(k) for k, _ in held[kind]) > 2 * _HELD:
                     full = flush(kind)
                     if full.num_rows > _HELD:
@@ -166,7 +167,7 @@ def tree_levels(keys: np.ndarray, counts: np.ndarray, depths: range) -> list[tup
     both = np.stack([np.tile(counts, 8) - ones, ones], axis=1)
     levels = []
     for depth in depths:
-        node, sums = _tally(np.concatenate([_decisions(keys, bit, depth) for bit in range(8)]), both)
+        node, sums = tally(np.concatenate([_decisions(keys, bit, depth) for bit in range(8)]), both)
         levels.append((node, sums[:, 0].astype(float), sums[:, 1].astype(float)))
     return levels
 

@@ -14,6 +14,8 @@ from demoscope.llm.packing import pack_documents
 from demoscope.llm.quality_rules import judge_quality
 from demoscope.llm.quality_score import score_quality
 from demoscope.llm.simhash import near_duplicates
+from demoscope.llm.swap_packing import pack_whole_documents
+from demoscope.llm.token_alignment import align_tokenizers
 from demoscope.llm.token_counts import section_tokens
 from demoscope.llm.top_vectors import top_products
 from demoscope.llm.toxicity import score_toxicity
@@ -97,3 +99,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc.doc_id", _held_out(F.col("doc.doc_id"), 4, 2).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers divide every document, and how common their token pairs are."""
+    return align_tokenizers(read_table(spark, data_dir, "documents"))
+
+
+def whole_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in training sequences of 1024 tokens, cut only where it is longer."""
+    return pack_whole_documents(read_table(spark, data_dir, "documents"))

@@ -17,18 +17,18 @@ _TILE = 1 << 10
 FAN_IN = 32
 
 
-def whole_vectors(vectors: DataFrame, key: str, vector: str, scale: float) -> DataFrame:
-    """``id`` and ``vector`` with components ``floor(scale * x)``, usable vectors only."""
+def whole_vectors(vectors: DataFrame, key: str, vector: str, scale: float, *also: Column) -> DataFrame:
+    """``id``, ``vector`` with components ``floor(scale * x)`` and columns ``also``; usable vectors only."""
     values = F.col(vector)
     usable = (values.isNotNull() & F.col(key).isNotNull() & F.forall(values, lambda x: (
         x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))))
     return vectors.where(usable).select(
         F.col(key).cast("long").alias("id"),
         F.transform(values, lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("double"))
-        .alias("vector"))
+        .alias("vector"), *also)
 
 
-def _matrix(rows: pa.Array, width: int) -> np.ndarray:
+def vector_matrix(rows: pa.Array, width: int) -> np.ndarray:
     """Vectors as matrix rows; a shorter vector ends in zeros, a longer one is cut to ``width``."""
     flat, ends = np.asarray(rows.flatten()), np.cumsum(np.asarray(rows.value_lengths()))
     lengths = np.diff(ends, prepend=0)
@@ -116,7 +116,7 @@ def top_products(vectors: DataFrame, is_query: Column, key: str = "vec_id",
             best = np.full((len(own), k), np.iinfo(np.int64).max)
             for batch in batches:
                 names = np.asarray(batch.column(0))
-                tile = _matrix(batch.column(1), block.shape[1])
+                tile = vector_matrix(batch.column(1), block.shape[1])
                 for at in range(0, len(own), _TILE):
                     part = slice(at, at + _TILE)
                     new = _products(block[part], tile)
