@@ -29,8 +29,7 @@ from demoscope.llm.words import word_hashes
 
 DEPTH = 5
 TOP = 2  # contexts of up to so many bytes are few in any corpus
-GRAM_SHARE = 1 << 21  # tasks hold bytes in context seen once in so many positions or more
-WORD_SHARE = 1 << 20  # a word needs one in so many tokens: at most as many words
+HELD_GRAMS, HELD_WORDS = 1 << 21, 1 << 20  # the most frequent ones, which every scoring task holds
 SMOOTHING = 0.1
 _END = b"\n"
 _SPACE = re.compile(rb"\s")
@@ -327,6 +326,18 @@ class GramTable:
         return found
 
 
+def _frequent(table: DataFrame, count: str, limit: int) -> Column:
+    """True for the rows with the highest ``count``: as many as fit ``limit``, in steps of a fifth."""
+    step = F.floor(4 * F.log2(F.greatest(F.col(count), F.lit(1)).cast("double")))
+    held, lowest = 0, 1 << 10
+    for found, rows in sorted(table.groupBy(step).count().collect(), reverse=True):
+        held += rows
+        if held > limit:
+            break
+        lowest = found
+    return step >= lowest
+
+
 def score_documents(docs: DataFrame, in_training: Column, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Score every whole text with a model of the rows where ``in_training`` holds.
@@ -344,15 +355,14 @@ def score_documents(docs: DataFrame, in_training: Column, key: str = "doc_id",
     counts = stored(corpus_counts(docs, text, in_training), "corpus-counts")
     totals = {row["kind"]: row for row in counts.groupBy("kind").agg(
         F.sum("n").alias("n"), F.sum("uses").alias("uses"), F.count(F.lit(1)).alias("distinct")).collect()}
-    positions = totals[GRAM]["uses"] if GRAM in totals else 0
     tokens, distinct = (totals[WORD]["n"], totals[WORD]["distinct"]) if WORD in totals else (0, 0)
     below = tokens + SMOOTHING * (distinct + 1)
     scored = stored(gram_scores(counts.where(F.col("kind") == GRAM).select("key", "n", "uses")), "byte-scores")
-    common = F.col("uses") >= positions / GRAM_SHARE
+    common = _frequent(scored, "uses", HELD_GRAMS)
     held = scored.where(common).toArrow()
     table = GramTable(held.column("key").to_numpy().view(np.uint64), held.column("gain").to_numpy())
     words = counts.where(F.col("kind") == WORD).select("key", "n")
-    frequent = words.where(F.col("n") >= tokens / WORD_SHARE).toArrow()
+    frequent = words.where(_frequent(words, "n", HELD_WORDS)).toArrow()
     names = frequent.column("key").to_numpy().view(np.uint64)
     order = np.argsort(names)
     gains = np.log10((frequent.column("n").to_numpy()[order] + SMOOTHING) / below)

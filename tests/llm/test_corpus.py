@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from demoscope.llm import simhash
+from demoscope.llm import byte_model, simhash
 from demoscope.llm.byte_model import count_batches, score_documents
 from demoscope.llm.encoder import encoder, tokenizer_folder
 from demoscope.llm.mixing import mix_sources
@@ -124,7 +124,10 @@ def test_mix_meets_capped_targets(spark, docs):
     assert mix_sources(docs.limit(0), word_count(F.col("text"))).count() == 0
 
 
-def test_language_model_scores(docs):
+@pytest.mark.parametrize("held", [1 << 20, 50])
+def test_language_model_scores(docs, monkeypatch, held):
+    monkeypatch.setattr(byte_model, "HELD_GRAMS", held)
+    monkeypatch.setattr(byte_model, "HELD_WORDS", held)
     got = score_documents(docs, F.col("doc_id") % 10 != 0).collect()
     rows = odd_documents()
     tokens = [[*(r[1] or "").encode().lower().split(), b"\n"] for r in rows]
