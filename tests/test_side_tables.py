@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from demoscope.forecast import pooled
 from demoscope.forecast.curves import fit_logistic, logistic
 from demoscope.forecast.logistic import area_backtest, area_fits
-from demoscope.forecast.neural import SHARDS, _shards
+from demoscope.forecast import nets
+from demoscope.forecast.neural import NetSpec, train_pooled
 from demoscope.forecast.series import arimax_forecast
 from demoscope.operators.cleaning import dashboard_input
 from demoscope.operators.features import minmax_scale, minmax_unscale
@@ -75,10 +76,22 @@ def test_arimax_forecasts_a_fixed_number_of_years(spark, data_root):
     assert 0 < len(years) and years.max() <= 2023 + 5
 
 
-def test_more_rows_leave_the_number_of_shards(spark):
-    for rows in (100, 20_000):
-        areas = spark.range(rows).select(F.concat(F.lit("area "), "id").alias("country"))
-        assert _shards(areas).select("shard").distinct().count() == SHARDS
+@pytest.mark.parametrize("kind", ["mlp", "lstm"])
+def test_pooled_training_does_not_depend_on_the_number_of_tasks(spark, kind):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(700, 6))
+    rows = [(i, "validation" if i % 5 == 0 else "fit", row.tolist(), float(row[0] * row[1] + row[2]))
+            for i, row in enumerate(x)]
+    samples = spark.createDataFrame(rows, "id long, role string, x array<double>, y double")
+    spec = (NetSpec("mlp", nets.mlp_init(6, (16, 8)), l2=0.001, dropout=0.2) if kind == "mlp"
+            else NetSpec("lstm", nets.lstm_init(2, 8), steps=3))
+    two, eight = (train_pooled(samples, spec, 4, parts=parts, patience=20) for parts in (2, 8))
+    for name, value in two.params.items():
+        assert np.allclose(value, eight.params[name], rtol=1e-8, atol=1e-11)
+        assert not np.allclose(value, spec.init[name])
+    assert np.allclose(two.history, eight.history)
+    assert two.history[-1][1] < two.history[0][1]
+
 
 
 def test_tree_totals_stay_level_within_the_training_range(spark, data_root):
