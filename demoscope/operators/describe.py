@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demoscope.functions.values import usable
+from demoscope.operators.partial_sums import array_sums
 from demoscope.operators.quantiles import exact_quantiles
 from demoscope.sources.tables import MEASURES
 
@@ -78,9 +81,9 @@ def group_density(panel: DataFrame, start: int = 1960, end: int = 2023,
                   measure: str = "life_expectancy", points: int = 100) -> DataFrame:
     """Gaussian kernel density of a measure per continent on an even grid.
 
-    Bandwidth follows Silverman's rule.  Equal values are counted first; each
-    distinct value then meets every grid point inside its own task, and only
-    (continent, point) partial sums are shuffled.
+    Bandwidth follows Silverman's rule.  Each task adds up the kernels of its
+    values as one vector of grid points per continent, so no row is multiplied
+    and only these vectors are shuffled.
     """
     check_measure(measure)
     rows = in_years(panel, start, end).select("continent", usable(measure).alias("v")) \
@@ -95,20 +98,23 @@ def group_density(panel: DataFrame, start: int = 1960, end: int = 2023,
              .where((F.col("n") >= 2) & (F.col("hi") > F.col("lo")))
              .withColumn("bandwidth", 0.9 * scale * F.pow(F.col("n").cast("double"), -0.2))
              .select("continent", "n", "lo", "hi", "bandwidth"))
-    grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    norm = 1.0 / math.sqrt(2.0 * math.pi)
-    x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / float(points - 1)
-    u = (x - F.col("v")) / F.col("bandwidth")
+
+    def kernels(batch: pd.DataFrame) -> dict[str, np.ndarray]:
+        out = {}
+        for continent, own in batch.groupby("continent"):
+            low, high, bandwidth = own[["lo", "hi", "bandwidth"]].iloc[0]
+            grid = low + np.arange(points) * (high - low) / (points - 1)
+            u = (grid - own["v"].to_numpy()[:, None]) / bandwidth
+            out[continent] = np.exp(-0.5 * u * u).sum(axis=0) / math.sqrt(2 * math.pi)
+        return out
+
     # ``stats`` has one row per continent.
-    kernel = (rows.groupBy("continent", "v").agg(F.count(F.lit(1)).alias("copies"))
-              .join(F.broadcast(stats), "continent")
-              .select("continent", "n", "lo", "hi", "bandwidth", "v", "copies", grid))
-    return (kernel.withColumn("x", x).withColumn("k", F.col("copies") * F.exp(-0.5 * u * u) * norm)
-            .groupBy("continent", "point", "x", "bandwidth", "n")
-            .agg(F.sum("k").alias("ksum"))
-            .select("continent", F.col("point").cast("int").alias("point"), "x",
-                    (F.col("ksum") / (F.col("n") * F.col("bandwidth"))).alias("density"),
-                    "bandwidth", "n"))
+    sums = array_sums(rows.join(F.broadcast(stats), "continent").select("continent", "v", "lo", "hi", "bandwidth"),
+                      kernels)
+    x = F.col("lo") + F.col("position") * (F.col("hi") - F.col("lo")) / float(points - 1)
+    return (sums.withColumnRenamed("name", "continent").join(F.broadcast(stats), "continent")
+            .select("continent", F.col("position").cast("int").alias("point"), x.alias("x"),
+                    (F.col("total") / (F.col("n") * F.col("bandwidth"))).alias("density"), "bandwidth", "n"))
 
 
 def pair_statistics(df: DataFrame, x: str | Column, y: str | Column,

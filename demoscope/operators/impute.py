@@ -2,18 +2,22 @@
 
 ``impute_simple`` interpolates within each area's own series, with a
 continent-year mean as the last resort.  ``impute_iterative`` regresses each
-measure on the others in turn; only small moment matrices reach the driver.
+measure on all others; only small moment matrices reach the driver.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demoscope.functions.values import usable
+from demoscope.operators.partial_sums import array_sums
 from demoscope.session import checkpoint_dir
 from demoscope.sources.tables import MEASURES
 
@@ -88,13 +92,13 @@ POSITIVE = ("population", "net_income", "gdp_per_capita", "birth_rate", "death_r
 
 def impute_iterative(panel: DataFrame, measures: Sequence[str] = MEASURES,
                      rounds: int = 3, ridge: float = 1e-6) -> DataFrame:
-    """Round-robin regression imputation.
+    """Fill gaps by regressions of each measure on the others, in a few rounds.
 
     Missing cells start at their column mean.  In every round each measure
     is regressed, on standardised values, on all other measures over the
-    rows where it was observed; its missing cells take the prediction.  Each
-    regression needs one pass that sums a small cross-product matrix; the
-    table is checkpointed after every round to keep the plan short.
+    rows where it was observed; its missing cells take the prediction.  One
+    pass sums the cross-products of all regressions of a round; the table is
+    checkpointed after every round to keep the plan short.
     Measures that are positive by nature are regressed as logarithms;
     observed values always stay as they are.
     """
@@ -114,32 +118,26 @@ def impute_iterative(panel: DataFrame, measures: Sequence[str] = MEASURES,
                       *[F.col(m).isNotNull().alias(flags[m]) for m in measures],
                       *[((F.coalesce(F.col(m), F.lit(mean[m])) - mean[m]) / sd[m]).alias(m)
                         for m in measures])
+
+    def products(batch: pd.DataFrame) -> dict[str, np.ndarray]:
+        values = np.column_stack([np.ones(len(batch)), batch[measures].to_numpy(dtype=float)])
+        observed = {m: values[batch[flags[m]].to_numpy(dtype=bool)] for m in measures}
+        return {m: own.T @ own for m, own in observed.items()}
+
+    size = len(measures) + 1
     for _ in range(rounds):
-        for m in measures:
-            others = [o for o in measures if o != m]
-            cols = [F.lit(1.0)] + [F.col(o) for o in others]
-            obs = cur.where(F.col(flags[m]))
-            sums = []
-            for i, a in enumerate(cols):
-                for j in range(i, len(cols)):
-                    sums.append(F.sum(a * cols[j]))
-                sums.append(F.sum(a * F.col(m)))
-            row = obs.agg(*sums).collect()[0]
-            k = len(cols)
-            gram, rhs = np.zeros((k, k)), np.zeros(k)
-            pos = 0
-            for i in range(k):
-                for j in range(i, k):
-                    gram[i, j] = gram[j, i] = row[pos] or 0.0
-                    pos += 1
-                rhs[i] = row[pos] or 0.0
-                pos += 1
-            beta = _solve_ridge(gram, rhs, ridge)
-            pred = F.lit(float(beta[0]))
-            for b, o in zip(beta[1:], others):
-                pred = pred + F.lit(float(b)) * F.col(o)
-            cur = cur.withColumn(m, F.when(F.col(flags[m]), F.col(m)).otherwise(pred))
-        cur = cur.checkpoint()
+        sums = {m: np.zeros(size * size) for m in measures}
+        for name, position, total in array_sums(cur.select(*measures, *flags.values()), products).collect():
+            sums[name][position] = total
+        filled = {}
+        for at, m in enumerate(measures, 1):
+            gram, others = sums[m].reshape(size, size), [i for i in range(size) if i != at]
+            beta = _solve_ridge(gram[np.ix_(others, others)], gram[others, at], ridge)
+            columns = [F.lit(1.0), *[F.col(o) for o in measures if o != m]]
+            predicted = reduce(operator.add, [F.lit(float(b)) * c for b, c in zip(beta, columns)])
+            filled[m] = F.when(F.col(flags[m]), F.col(m)).otherwise(predicted)
+        # All predictions of a round start from the same values.
+        cur = cur.withColumns(filled).checkpoint()
     values = {m: F.col(m) * sd[m] + mean[m] for m in measures}
     restored = [F.coalesce(F.col(f"{m}__given"), F.exp(v) if m in POSITIVE else v).alias(m)
                 for m, v in values.items()]

@@ -16,6 +16,7 @@ from demoscope.operators import catalog, entities, impute, quality, reshape
 from demoscope.session import work_dir
 from demoscope.sources.csv_files import read_portal_export
 from demoscope.sources.tables import YEARS, area_panel, indicator_export, panel_raw, read_table
+from demoscope.sources.versions import replace_table
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -65,20 +66,21 @@ def catalog_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the area table, the World table and the coverage reports; return the areas."""
+    """Write the area table, the World table and the coverage reports; return the areas.
+
+    Tables written to ``out_dir`` before are replaced; ``current_table`` reads them.
+    """
     root = _out(spark, "prepare_entities", out_dir)
     listed = read_table(spark, data_dir, "listed_areas")
     prepared = entities.prepare_entities(
         panel_raw(spark, data_dir), read_table(spark, data_dir, "area_aliases"), listed,
         read_table(spark, data_dir, "area_groups"))
-    areas_path = os.path.join(root, "areas")
-    prepared.areas.write.parquet(areas_path)
-    prepared.world.write.parquet(os.path.join(root, "world"))
-    areas = spark.read.parquet(areas_path)
-    entities.missing_entities(listed, areas).write.parquet(os.path.join(root, "listed_without_rows"))
-    prepared.unlisted_targets.write.parquet(os.path.join(root, "unlisted_alias_targets"))
-    areas.agg(F.count_distinct("standard_name").alias("n_areas")) \
-        .write.parquet(os.path.join(root, "kept_count"))
+    areas = replace_table(prepared.areas, os.path.join(root, "areas"))
+    for name, table in (("world", prepared.world),
+                        ("listed_without_rows", entities.missing_entities(listed, areas)),
+                        ("unlisted_alias_targets", prepared.unlisted_targets),
+                        ("kept_count", areas.agg(F.count_distinct("standard_name").alias("n_areas")))):
+        replace_table(table, os.path.join(root, name))
     return areas
 
 

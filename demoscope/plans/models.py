@@ -6,12 +6,14 @@ All read ``area_panel`` (or the export) with repeated area-years counted once.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoscope.forecast import logistic, neural, pooled, series
 from demoscope.forecast.evaluate import score_predictions
+from demoscope.forecast.trees import fit_boosted, fit_forest
 from demoscope.operators import describe, growth
 from demoscope.operators.cleaning import dashboard_input, unique_area_years
 from demoscope.operators.reshape import POPULATION_SERIES, long_values
@@ -73,31 +75,27 @@ def logistic_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled.ridge_backtest(_panel(spark, data_dir))
+    return pooled.backtest(pooled.fit_ridge_model(_panel(spark, data_dir)))
 
 
 def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled.ridge_forecast(_panel(spark, data_dir))
+    return pooled.forecast(pooled.fit_ridge_model(_panel(spark, data_dir)))
 
 
 def random_forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled.tree_backtest(_panel(spark, data_dir), pooled.random_forest())
+    return pooled.backtest(pooled.fit_trees(_panel(spark, data_dir), fit_forest))
 
 
 def boosted_trees_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled.tree_backtest(_panel(spark, data_dir), pooled.boosted_trees())
+    return pooled.backtest(pooled.fit_trees(_panel(spark, data_dir), fit_boosted))
 
 
 def tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """World totals to 2050 by both tree ensembles, each area's last row carried forward."""
-    return _tree_forecasts(_panel(spark, data_dir))
-
-
-def _tree_forecasts(panel: DataFrame) -> DataFrame:
+    panel = _panel(spark, data_dir)
     forest, boosted = (
-        pooled.tree_forecast(panel, regressor).select(F.lit(name).alias("model"), "*")
-        for name, regressor in (("random_forest", pooled.random_forest()),
-                                ("boosted_trees", pooled.boosted_trees())))
+        pooled.forecast(pooled.fit_trees(panel, fit)).select(F.lit(name).alias("model"), "*")
+        for name, fit in (("random_forest", fit_forest), ("boosted_trees", fit_boosted)))
     return forest.unionByName(boosted)
 
 
@@ -194,38 +192,70 @@ def world_models_2100(spark: SparkSession, data_dir: str, area: str = "World", e
     return stored
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scoreboard of the five backtests over 2016 to 2023."""
+BACKTESTS, FORECASTS, FAILURES = "backtests", "forecasts", "failures"
+_compared: dict[tuple, str] = {}
+
+
+def model_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Fit the five models once each, and write their results as three tables of one folder.
+
+    ``backtests`` holds the predictions for 2016 to 2023, ``forecasts`` the
+    yearly totals to 2050 beside the actual ones, and ``failures`` the areas
+    that a model could not score.  Without ``out_dir``, a session keeps the
+    folder for later calls on the same rows.
+    """
     panel = _panel(spark, data_dir)
-    runs = {
-        "arimax": series.arimax_backtest(panel),
-        "random_forest": pooled.tree_backtest(panel, pooled.random_forest()),
-        "boosted_trees": pooled.tree_backtest(panel, pooled.boosted_trees()),
-        "ridge": pooled.ridge_backtest(panel),
-        "panel_lstm": neural.panel_lstm_backtest(panel)
-        .withColumnRenamed("target_year", "year"),
-    }
-    board = None
-    for name, pred in runs.items():
-        scores = score_predictions(pred, name)
-        board = scores if board is None else board.unionByName(scores)
-    return board
+    content = panel.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
+    key = (spark.sparkContext.applicationId, *content)
+    if out_dir is None and key in _compared:
+        return _compared[key]
+    root = out_dir or work_dir(spark, "compare_models")
+
+    def write(model: str, table: str, rows: DataFrame) -> None:
+        rows.withColumn("model", F.lit(model)).write.parquet(os.path.join(root, table, model))
+
+    for model, fit in (("random_forest", lambda: pooled.fit_trees(panel, fit_forest)),
+                       ("boosted_trees", lambda: pooled.fit_trees(panel, fit_boosted)),
+                       ("ridge", lambda: pooled.fit_ridge_model(panel))):
+        fitted = fit()
+        write(model, BACKTESTS, pooled.backtest(fitted))
+        write(model, FORECASTS, pooled.forecast(fitted))
+    network = neural.fit_panel_lstm(panel)
+    write("panel_lstm", BACKTESTS, neural.panel_lstm_backtest(panel, run=network)
+          .withColumnRenamed("target_year", "year"))
+    write("panel_lstm", FORECASTS, neural.panel_lstm_forecast(panel, run=network))
+    # The per-area model is fitted before 2016 for the test and on all years for the forecast.
+    rows = series.arimax_backtest_rows(panel)
+    rows.write.parquet(os.path.join(root, "arimax"))
+    rows = spark.read.schema(rows.schema).parquet(os.path.join(root, "arimax"))
+    write("arimax", BACKTESTS, rows.where(F.col("status") == "ok").drop("status"))
+    write("arimax", FORECASTS, series.arimax_forecast(panel, end=2050))
+    write("arimax", FAILURES, rows.where(F.col("status") != "ok").groupBy("country", "status")
+          .agg(F.count(F.lit(1)).alias("n_rows")))
+    write("actual", FORECASTS, growth.total_by_year(panel).select(
+        "year", F.col("total_population").alias("total_prediction"), "n_areas"))
+    if out_dir is None:
+        _compared[key] = root
+    return root
+
+
+def _written(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(os.path.join(root, table))
+
+
+def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One scoreboard of the five backtests over 2016 to 2023."""
+    rows = _written(spark, model_runs(spark, data_dir, out_dir), BACKTESTS,
+                    "model string, country string, year int, actual double, prediction double")
+    boards = [score_predictions(rows.where(F.col("model") == name).drop("model"), name) for name in
+              ("arimax", "random_forest", "boosted_trees", "ridge", "panel_lstm")]
+    return reduce(DataFrame.unionByName, boards)
 
 
 def compare_models_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and year to 2050: summed area forecasts beside the actual totals."""
-    panel = _panel(spark, data_dir)
-    actual = (growth.total_by_year(panel)
-              .select(F.lit("actual").alias("model"), "year",
-                      F.col("total_population").alias("total_prediction"), "n_areas"))
-    parts = [actual, _tree_forecasts(panel),
-             pooled.ridge_forecast(panel).select(F.lit("ridge").alias("model"), "*"),
-             series.arimax_forecast(panel, end=2050).select(F.lit("arimax").alias("model"), "*"),
-             neural.panel_lstm_forecast(panel).select(F.lit("panel_lstm").alias("model"), "*")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.select("model", "year", "total_prediction", "n_areas"))
-    return out
+    return _written(spark, model_runs(spark, data_dir), FORECASTS,
+                    "model string, year int, total_prediction double, n_areas long")
 
 
 def compare_models_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +264,5 @@ def compare_models_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     The pooled models score every eligible area; the per-area ARIMAX model
     skips areas with too little training history or whose fit fails.
     """
-    rows = series.arimax_backtest_rows(_panel(spark, data_dir))
-    return (rows.where(F.col("status") != "ok")
-            .groupBy("country", "status").agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit("arimax").alias("model"), "country", "status", "n_rows"))
+    return _written(spark, model_runs(spark, data_dir), FAILURES,
+                    "model string, country string, status string, n_rows long")

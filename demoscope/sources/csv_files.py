@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demoscope.functions.values import normalize_year_header
 from demoscope.sources.tables import YEARS
+from demoscope.sources.versions import replace_table
 
 
 def read_portal_export(spark: SparkSession, path: str, name: str = "Country Name",
@@ -24,6 +25,6 @@ def read_portal_export(spark: SparkSession, path: str, name: str = "Country Name
         *[found.get(str(y), F.lit(None)).cast("string").alias(f"yr{y}") for y in YEARS])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV to a new folder."""
-    df.write.option("header", "true").option("escape", '"').csv(path)
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as headed CSV, in place of any earlier rows of ``path``, and read it back as text."""
+    return replace_table(df, path, "csv")

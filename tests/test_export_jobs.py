@@ -7,6 +7,7 @@ import pytest
 from demoscope.plans import dashboard
 from demoscope.plans import export as x
 from demoscope.sources.csv_files import write_csv
+from demoscope.sources.versions import current_table, replace_table
 from demoscope.sources.tables import MEASURES, YEARS, read_table
 from tests.helpers import assert_matches, duck_query
 
@@ -71,7 +72,7 @@ def test_written_reports_agree_with_the_tables(spark, data_root, tmp_path):
     areas = x.prepare_entities(spark, folder, out)
 
     def names(table):
-        return {r[0] for r in spark.read.parquet(f"{out}/{table}").collect()}
+        return {r[0] for r in current_table(spark, f"{out}/{table}").collect()}
 
     listed = {r[0] for r in read_table(spark, folder, "listed_areas").collect()}
     kept = {r[0] for r in areas.select("standard_name").distinct().collect()}
@@ -79,7 +80,7 @@ def test_written_reports_agree_with_the_tables(spark, data_root, tmp_path):
     assert names("listed_without_rows") == listed - kept
     assert names("unlisted_alias_targets") == targets - listed
     assert names("kept_count") == {len(kept)}
-    assert set(spark.read.parquet(f"{out}/world").toPandas()["country_name"]) <= {"World"}
+    assert set(current_table(spark, f"{out}/world").toPandas()["country_name"]) <= {"World"}
     x.export_validation(spark, folder, f"{out}/export")
     rows = spark.read.parquet(f"{out}/export/rows")
     assert rows.count() == read_table(spark, folder, "indicator_export").count()
@@ -100,5 +101,20 @@ def test_portal_csv_gives_the_same_panel_as_the_table(spark, data_root, tmp_path
     got, want = (x.export_to_panel(spark, str(tmp_path / name)) for name in ("tables", "direct"))
     assert want.where("country_name = 'Côte, Republic of'").count() > 0
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-    write_csv(want, str(tmp_path / "panel"))
-    assert spark.read.option("header", "true").csv(str(tmp_path / "panel")).count() == want.count()
+    assert write_csv(want, str(tmp_path / "panel")).count() == want.count()
+
+
+def test_tables_are_replaced(spark, data_root, tmp_path):
+    out = str(tmp_path / "out")
+    first = x.prepare_entities(spark, os.path.join(data_root, "sf0.001"), out)
+    before = first.count()
+    second = x.prepare_entities(spark, os.path.join(data_root, "odd"), out)
+    assert current_table(spark, f"{out}/areas").exceptAll(second).isEmpty()
+    assert second.count() != before == first.count()  # readers of the first version keep their rows
+    table = str(tmp_path / "table")
+    with pytest.raises(FileNotFoundError):
+        current_table(spark, table)
+    for kind in ("csv", "csv"):
+        rows = replace_table(spark.createDataFrame([("a, \"b\"", "1")], "name string, n string"), table, kind)
+    more = replace_table(rows.unionByName(rows), table, "csv")  # made from the version before
+    assert [tuple(r) for r in more.collect()] == [("a, \"b\"", "1")] * 2

@@ -1,17 +1,23 @@
 """Tables behind charts and scores, and jobs checked by stated laws."""
 
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from demoscope.forecast import pooled
+from demoscope.forecast import nets, pooled
 from demoscope.forecast.curves import fit_logistic, logistic
+from demoscope.forecast.evaluate import score_predictions
 from demoscope.forecast.logistic import area_backtest, area_fits
-from demoscope.forecast import nets
 from demoscope.forecast.neural import NetSpec, train_pooled
-from demoscope.forecast.series import arimax_forecast
+from demoscope.forecast.series import arima_forecast, arimax_forecast
+from demoscope.forecast.trees import fit_boosted, fit_forest
 from demoscope.operators.cleaning import dashboard_input
+from demoscope.operators.describe import group_trend
 from demoscope.operators.features import minmax_scale, minmax_unscale
+from demoscope.operators.impute import impute_iterative
 from demoscope.plans import dashboard, models, panel
 from demoscope.sources.tables import AREA_PANEL_SCHEMA, area_panel, read_table
 from demoscope.streaming.export_ingest import ingest
@@ -69,6 +75,68 @@ def test_iterative_filling_keeps_values_and_signs(spark, data_root):
     assert filled.where(F.col("life_expectancy").isNull()).isEmpty()
 
 
+def test_iterative_filling_finds_planted_values(spark):
+    rng = np.random.default_rng(7)
+    factor = rng.normal(size=(900, 2))
+    names = ["population", "net_income", "birth_rate", "life_expectancy"]
+    full = np.exp(factor @ rng.normal(size=(2, 4)) + 3)
+    holes = rng.random(full.shape) < 0.1
+    holes[holes.sum(axis=1) > 1] = False
+    rows = [(f"area {i}", "x", None, 2000, *[None if gap else float(v) for v, gap in zip(*pair)])
+            for i, pair in enumerate(zip(full, holes))]
+    schema = "country string, code string, continent string, year int, " + ", ".join(f"{n} double" for n in names)
+    got = impute_iterative(spark.createDataFrame(rows, schema), names, rounds=8).toPandas()
+    got = got.set_index("country").loc[[r[0] for r in rows], names].to_numpy()
+    assert holes.sum() > 100 and np.allclose(got[~holes], full[~holes])
+    assert np.median(np.abs(got[holes] / full[holes] - 1)) < 0.02
+
+
+def test_nearly_exponential_series_are_fitted(spark):
+    """Eleven years of steady growth, whose best curve has its midpoint far in the future."""
+    y = np.array([1872220.0, 1981343.5, 2067453.5, 2160836.5, 2267278.5, 2384108.0, 2489076.5, 2600893.0, 2751754.0,
+                  2878310.0, 3009630.5])
+    x = np.arange(11.0)
+    L, k, x0, sse, _, status = fit_logistic(x, y)
+    rates = np.linspace(0.03, 0.07, 4001)
+    curves = np.exp(np.outer(rates, x))
+    errors = [((y - c * (c @ y) / (c @ c)) ** 2).sum() for c in curves]
+    assert status == "ok" and sse <= 1.001 * min(errors)
+    assert logistic(np.array([110.0]), L, k, x0)[0] == pytest.approx(3.38e8, rel=0.01)
+
+
+def test_weighted_trend_of_a_rate(spark):
+    rows = [("a", "Asia", 2000, 1.0, 50.0), ("b", "Asia", 2000, 3.0, 70.0), ("c", "Asia", 2000, None, 10.0),
+            ("d", "Asia", 2000, 5.0, None), ("e", "Asia", 2001, 0.0, 60.0), ("f", "Europe", 2000, 2.0, 80.0)]
+    panel_rows = spark.createDataFrame(
+        rows, "country string, continent string, year int, population double, life_expectancy double")
+    got = {(r["year"], r["continent"]): (r["value"], r["n_areas"])
+           for r in group_trend(panel_rows, 1990, 2010, "life_expectancy").collect()}
+    assert got == {(2000, "Asia"): (65.0, 2), (2001, "Asia"): (None, 1), (2000, "Europe"): (80.0, 1)}
+
+
+def test_logistic_band_widens_and_holds_the_forecast(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    band = models.logistic_intervals(spark, folder).orderBy("year").toPandas()
+    low, high = (next(c for c in band.columns if c.startswith(part)) for part in ("low", "upp"))
+    assert band["year"].max() == 2100 and (band[low] <= band[high]).all()
+    width = (band[high] - band[low]).to_numpy()
+    assert width[-1] > width[0]
+
+
+def test_arima_without_regressors_continues_each_series(spark, data_root):
+    some = area_panel(spark, f"{data_root}/sf0.001").distinct()
+    names = [r[0] for r in some.where("year = 2022").select("country").distinct().orderBy("country").limit(4).collect()]
+    some = some.where(F.col("country").isin(names))
+    got = arima_forecast(some).toPandas()
+    last = some.where("population is not null").groupBy("country").agg(
+        F.max("year").alias("year"), F.max_by("population", "year").alias("last")).toPandas().set_index("country")
+    assert len(got) and np.isfinite(got["prediction"]).all()
+    for name, rows in got.groupby("country"):
+        assert sorted(rows["year"]) == list(range(last.loc[name, "year"] + 1, 2051))
+        first = rows.set_index("year")["prediction"].loc[last.loc[name, "year"] + 1]
+        assert first == pytest.approx(last.loc[name, "last"], rel=0.2)
+
+
 def test_arimax_forecasts_a_fixed_number_of_years(spark, data_root):
     some = area_panel(spark, f"{data_root}/sf0.001").distinct()
     names = [r[0] for r in some.where("year = 2022").select("country").distinct().orderBy("country").limit(3).collect()]
@@ -98,16 +166,57 @@ def test_tree_totals_stay_level_within_the_training_range(spark, data_root):
     some = area_panel(spark, f"{data_root}/sf0.001").distinct()
     train, _ = pooled.split(pooled.eligible_rows(some))
     low, high = train.agg(F.min("population"), F.max("population")).first()
-    totals = pooled.tree_forecast(some, pooled.random_forest(trees=3, max_depth=5)).toPandas()
-    ridge = pooled.ridge_forecast(some).toPandas()
+    totals = pooled.forecast(pooled.fit_trees(some, partial(fit_forest, trees=3, depth=5))).toPandas()
+    ridge = pooled.forecast(pooled.fit_ridge_model(some)).toPandas()
     assert dict(zip(totals["year"], totals["n_areas"])) == dict(zip(ridge["year"], ridge["n_areas"]))
     assert totals["total_prediction"].between(low * totals["n_areas"], high * totals["n_areas"]).all()
     late = totals[totals["year"] >= 2024]["total_prediction"]
     assert late.tolist() == pytest.approx([late.iloc[0]] * 27)
 
 
-def test_boosted_trees_halve_the_step(spark):
-    assert pooled.boosted_trees(rate=0.3).getStepSize() == 0.15
+def plain_tree(x, y, asked, depth):
+    """Values of an exact regression tree for the rows ``asked``."""
+    best = None
+    for feature in range(x.shape[1]) if depth else ():
+        values = np.unique(x[:, feature])
+        for limit in (values[1:] + values[:-1]) / 2:
+            below = x[:, feature] <= limit
+            error = sum(((part - part.mean()) ** 2).sum() for part in (y[below], y[~below]))
+            if best is None or error < best[0] - 1e-9:
+                best = error, feature, limit
+    if best is None or np.ptp(y) == 0:
+        return np.full(len(asked), y.mean())
+    _, feature, limit = best
+    below, out = x[:, feature] <= limit, np.zeros(len(asked))
+    for side, own in ((asked[:, feature] <= limit, below), (asked[:, feature] > limit, ~below)):
+        out[side] = plain_tree(x[own], y[own], asked[side], depth - 1)
+    return out
+
+
+def test_boosting_equals_a_plain_version(spark):
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 20, (80, 3)).astype(float)
+    y = x[:, 0] ** 2 + 10 * x[:, 1] + rng.normal(0, 5, 80)
+    want = np.full(80, y.mean())
+    for _ in range(3):
+        want += 0.3 * plain_tree(x, y - want, x, 3)
+    rows = spark.createDataFrame([(i, Vectors.dense(v), float(t)) for i, (v, t) in enumerate(zip(x, y))],
+                                 ["i", "features", "label"])
+    got = fit_boosted(rows, rounds=3, depth=3)(rows).orderBy("i").toPandas()["prediction"]
+    assert got.tolist() == pytest.approx(want.tolist())
+
+
+def test_no_leaf_of_the_forest_is_cut_short(spark):
+    """Labels that grow so fast that every split parts off only the largest one."""
+    rows = spark.createDataFrame([(i, Vectors.dense([float(i)]), 8.0 ** i) for i in range(41) for _ in range(6)],
+                                 ["i", "features", "label"])
+    got = fit_forest(rows, trees=4, depth=30)(rows).toPandas().drop_duplicates("i").set_index("i").sort_index()
+    small = got.loc[:8]
+    assert np.allclose(small["prediction"], small["label"], rtol=0.9)
+    assert (np.diff(small["prediction"]) >= 0).all() and small["prediction"].nunique() > 6
+    few = rows.where("i < 20").withColumn("label", F.pow(F.lit(3.0), "i"))
+    stump = fit_forest(few, trees=4, depth=1)(few).toPandas().drop_duplicates("i").set_index("i").sort_index()
+    assert stump["prediction"].nunique() > 15 and (np.diff(stump["prediction"]) >= 0).all()
 
 
 def test_logistic_backtest_ignores_test_years(spark, data_root):
@@ -144,3 +253,22 @@ def test_median_estimate_is_near_the_median(spark, data_root):
     for key, values in rows.groupby(["year", "continent"])["gdp_per_capita"]:
         below = (values < got.loc[key, "median_estimate"]).sum()
         assert got.loc[key, "n"] == len(values) and abs(below - len(values) / 2) <= 1
+
+
+def test_five_models_are_compared_on_one_fit_each(spark, data_root, tmp_path_factory):
+    """A dozen areas, so that all models are quick to fit."""
+    some = area_panel(spark, f"{data_root}/sf0.001").distinct()
+    names = [r[0] for r in some.where("year = 2022 and continent is not null").select("country").distinct()
+             .orderBy("country").limit(12).collect()]
+    folder = str(tmp_path_factory.mktemp("panel"))
+    some.where(F.col("country").isin(names)).write.parquet(f"{folder}/area_panel.parquet")
+    board = models.compare_models(spark, folder).toPandas().set_index("model")
+    assert set(board.index) == {"arimax", "random_forest", "boosted_trees", "ridge", "panel_lstm"}
+    assert np.allclose(board["rmse"] ** 2, board["mse"]) and (board["r2"] <= 1).all()
+    own = score_predictions(models.ridge_backtest(spark, folder), "ridge").first().asDict()
+    assert board.loc["ridge"].to_dict() == pytest.approx({k: v for k, v in own.items() if k != "model"})
+    assert models.model_runs(spark, folder) == models.model_runs(spark, folder)
+    ahead = models.compare_models_forecasts(spark, folder).toPandas()
+    assert set(ahead["model"]) == {*board.index, "actual"}
+    assert (ahead[ahead["model"] != "actual"].groupby("model")["year"].max() == 2050).all()
+    assert models.compare_models_failures(spark, folder).where("status = 'ok'").isEmpty()
