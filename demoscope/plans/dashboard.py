@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demoscope.operators import cleaning, describe
+from demoscope.operators.display import figure_texts
 from demoscope.sources.tables import area_panel
 
 
@@ -64,6 +65,12 @@ def key_figures_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.key_figures_latest(_input(spark, data_dir))
 
 
+def format_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of both views as the dashboard shows them, with units."""
+    panel = _input(spark, data_dir)
+    return figure_texts(describe.key_figures_latest(panel), describe.key_figures_range(panel))
+
+
 def correlation_stats(spark: SparkSession, data_dir: str, x: str = "gdp_per_capita",
                       y: str = "life_expectancy") -> DataFrame:
     return describe.correlation_stats(_input(spark, data_dir), x, y)
@@ -245,3 +252,18 @@ WITH c AS (
 SELECT min(year) AS min_year, max(year) AS max_year,
        count(DISTINCT country) AS n_areas, count(*) AS n_rows FROM c
 """
+
+FORMAT_FIGURES_SQL = """
+WITH latest AS (""" + KEY_FIGURES_LATEST_SQL + """),
+ranged AS (""" + KEY_FIGURES_RANGE_SQL + """)
+SELECT 'latest' AS view, 'population' AS figure,
+       CASE WHEN total_population >= 1e9 THEN format('{:.2f} Mrd', total_population / 1e9)
+            ELSE format('{:.1f} M', total_population / 1e6) END AS text FROM latest
+UNION ALL SELECT 'latest', 'life_expectancy', format('{:.1f} ans', life_expectancy) FROM latest
+UNION ALL SELECT 'latest', 'growth_rate', format('{:.2f}%', cagr_pct) FROM latest
+UNION ALL SELECT 'latest', 'median_gdp', format('${:.0f}', median_gdp_per_capita) FROM latest
+UNION ALL SELECT 'latest', 'fertility', format('{:.1f}‰', birth_rate) FROM latest
+UNION ALL SELECT 'range', 'population', format('{:.3f} Mrd', total_population / 1e9) FROM ranged
+UNION ALL SELECT 'range', 'life_expectancy', format('{:.1f} ans', life_expectancy) FROM ranged
+UNION ALL SELECT 'range', 'growth_rate', format('{:.1f}%', growth_pct) FROM ranged
+"""

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demoscope.operators import catalog, entities, impute, quality, reshape
+from demoscope.operators import catalog, entities, impute, quality, reconcile, reshape
 from demoscope.session import work_dir
 from demoscope.sources.csv_files import read_portal_export
 from demoscope.sources.tables import YEARS, area_panel, indicator_export, panel_raw, read_table
@@ -303,6 +303,41 @@ FROM k JOIN s ON k.country_name = s.country_name AND k.year = s.year
 """
 
 
+def reconcile_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where the export and the raw panel agree, differ, or only one has a value, per measure and year.
+
+    The compared cells are written as the table ``cells``, partitioned by
+    ``status``, so each disagreement can be looked up with both values.
+    """
+    path = os.path.join(_out(spark, "reconcile_sources", out_dir), "cells")
+    cells = reconcile.compare_cells(
+        indicator_export(spark, data_dir), panel_raw(spark, data_dir),
+        read_table(spark, data_dir, "area_aliases"), read_table(spark, data_dir, "listed_areas"))
+    cells.write.partitionBy("status").parquet(path)
+    return reconcile.agreement(spark.read.schema(cells.schema).parquet(path))
+
+
+RECONCILE_SOURCES_SQL = _LONG + """,
+series AS (SELECT * FROM (VALUES """ + ", ".join(
+    f"('{name}', '{column}')" for name, column in reshape.MODEL_SERIES.items()) + """) s(series_name, measure)),
+e AS (SELECT country_name, year, measure, value AS e, CAST(NULL AS DOUBLE) AS p FROM long JOIN series USING (series_name)
+      WHERE value IS NOT NULL),
+r AS (""" + " UNION ALL ".join(
+    f"SELECT country_name, year, '{m}' AS measure, CAST(NULL AS DOUBLE) AS e, {m} AS p FROM panel_raw WHERE isfinite({m})"
+    for m in reshape.MODEL_SERIES.values()) + """),
+c AS (
+  SELECT coalesce(a.name, x.country_name) AS name, year, measure, min(e) AS e, min(p) AS p
+  FROM (SELECT * FROM e UNION ALL SELECT * FROM r) x LEFT JOIN area_aliases a ON a.alias = x.country_name
+  WHERE coalesce(a.name, x.country_name) IN (SELECT name FROM listed_areas)
+  GROUP BY ALL
+)
+SELECT measure, year, count(*) FILTER (abs(e - p) <= 0.001 * abs(p)) AS n_equal,
+       count(*) FILTER (abs(e - p) > 0.001 * abs(p)) AS n_different,
+       count(*) FILTER (p IS NULL) AS n_only_export, count(*) FILTER (e IS NULL) AS n_only_panel
+FROM c GROUP BY measure, year
+"""
+
+
 def export_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          file_glob: str = "indicator_export*.parquet") -> DataFrame:
     """Stream the export files of ``data_dir`` into a long observation table."""

@@ -11,12 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demoscope.forecast import logistic, neural, pooled, series
-from demoscope.forecast.evaluate import score_predictions
+from demoscope.forecast import logistic, neural, pooled, selection, series
+from demoscope.forecast.evaluate import rollup_by_year, score_predictions
 from demoscope.forecast.trees import fit_boosted, fit_forest
 from demoscope.operators import describe, growth
 from demoscope.operators.cleaning import dashboard_input, unique_area_years
 from demoscope.operators.reshape import POPULATION_SERIES, long_values
+from demoscope.plans.panel import naive_backtest
 from demoscope.session import work_dir
 from demoscope.sources.tables import area_panel, indicator_export
 
@@ -266,3 +267,30 @@ def compare_models_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return _written(spark, model_runs(spark, data_dir), FAILURES,
                     "model string, country string, status string, n_rows long")
+
+
+def forecast_error_by_horizon(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far off each model's forecasts have been, by years ahead; failed fits go to the table ``failures``."""
+    root = out_dir or work_dir(spark, "forecast_errors")
+    cases, failures = selection.past_forecasts(_panel(spark, data_dir))
+    failures.write.parquet(os.path.join(root, "failures"))
+    cases.write.parquet(os.path.join(root, "cases"))
+    return selection.errors_by_horizon(spark.read.schema(cases.schema).parquet(os.path.join(root, "cases")))
+
+
+def best_model_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Population to 2050 of every area by the model that did best on its held-out years.
+
+    Beside it, ``errors`` holds every candidate's error per country, and
+    ``totals`` the yearly sum of predictions with the number of countries.
+    """
+    root, panel = out_dir or work_dir(spark, "best_models"), _panel(spark, data_dir)
+    ridge = pooled.fit_ridge_model(panel)
+    errors = selection.area_errors(selection.candidate_backtests(panel, naive_backtest(panel), ridge))
+    errors.write.parquet(os.path.join(root, "errors"))
+    errors = spark.read.schema(errors.schema).parquet(os.path.join(root, "errors"))
+    forecasts = selection.best_forecasts(panel, errors, ridge)
+    forecasts.write.parquet(os.path.join(root, "forecasts"))
+    forecasts = spark.read.schema(forecasts.schema).parquet(os.path.join(root, "forecasts"))
+    rollup_by_year(forecasts).write.parquet(os.path.join(root, "totals"))
+    return forecasts

@@ -154,6 +154,11 @@ def naive_backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.count(F.lit(1)).alias("n_areas"))
 
 
+def growth_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Births, deaths and implied net migration behind each continent's yearly population change."""
+    return growth.growth_components(_panel(spark, data_dir))
+
+
 _P = "WITH p AS (SELECT DISTINCT * FROM area_panel)"
 
 
@@ -411,3 +416,18 @@ SELECT 'last_value' AS model, n AS n_test, mse, sqrt(mse) AS rmse,
        CASE WHEN sst <> 0 THEN 1 - sse / sst END AS r2
 FROM s
 """
+
+GROWTH_COMPONENTS_SQL = _P + """,
+u AS (SELECT country, year, continent, """ + ", ".join(
+    f"{_fin(c)} AS {c}" for c in ("population", "birth_rate", "death_rate")) + """ FROM p),
+c AS (
+  SELECT u.continent, u.year, u.population - b.population AS change,
+         u.population * u.birth_rate / 1000 AS births, u.population * u.death_rate / 1000 AS deaths
+  FROM u JOIN u AS b ON b.country = u.country AND b.year = u.year - 1
+  WHERE u.continent IS NOT NULL AND u.population IS NOT NULL AND b.population IS NOT NULL
+    AND u.birth_rate IS NOT NULL AND u.death_rate IS NOT NULL
+)
+SELECT continent, year, sum(change) AS population_change, sum(births) AS births, sum(deaths) AS deaths,
+       sum(change - births + deaths) AS net_migration, count(*) AS n_areas
+FROM c GROUP BY continent, year
+"""

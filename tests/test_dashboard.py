@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from demoscope.operators.display import figure_texts
 from demoscope.plans import dashboard as d
 from tests.helpers import assert_matches, duck_query
 
@@ -13,6 +14,7 @@ CASES = [
     ("entity_correlation", d.entity_correlation, d.ENTITY_CORRELATION_SQL, None),
     ("key_figures_range", d.key_figures_range, d.KEY_FIGURES_RANGE_SQL, None),
     ("key_figures_latest", d.key_figures_latest, d.KEY_FIGURES_LATEST_SQL, None),
+    ("format_figures", d.format_figures, d.FORMAT_FIGURES_SQL, ["view", "figure"]),
     ("correlation_stats", d.correlation_stats, d.CORRELATION_STATS_SQL, None),
     ("top_entities", d.top_entities, d.TOP_ENTITIES_SQL, ["continent", "rank"]),
     ("group_share", d.group_share, d.GROUP_SHARE_SQL, ["year", "continent"]),
@@ -25,3 +27,14 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, scale, name, job, sql, keys):
     data_dir = os.path.join(data_root, scale)
     assert_matches(job(spark, data_dir), duck_query(data_dir, sql), keys)
+
+
+def test_figures_switch_unit_at_a_billion(spark):
+    rows = [(1e9, 2000), (999_940_000.0, 2001), (None, 2002)]
+    latest = spark.createDataFrame(rows, "total_population double, year int").selectExpr(
+        "*", "70.26D AS life_expectancy", "-0.127D AS cagr_pct", "1234.4D AS median_gdp_per_capita", "20.0D AS birth_rate")
+    none = latest.limit(0).withColumn("growth_pct", latest["cagr_pct"])
+    got = [(r["figure"], r["text"]) for r in figure_texts(latest, none).collect()]
+    assert [text for figure, text in got if figure == "population"] == ["1.00 Mrd", "999.9 M", None]
+    assert got[1:5] == [("life_expectancy", "70.3 ans"), ("growth_rate", "-0.13%"), ("median_gdp", "$1234"),
+                        ("fertility", "20.0‰")]

@@ -18,6 +18,7 @@ CASES = [
     ("series_coverage", x.series_coverage, x.SERIES_COVERAGE_SQL, ["series_name", "year"]),
     ("catalog_aggregate", x.catalog_aggregate, x.CATALOG_AGGREGATE_SQL,
      ["indicator", "continent", "year"]),
+    ("reconcile_sources", x.reconcile_sources, x.RECONCILE_SOURCES_SQL, ["measure", "year"]),
     ("prepare_entities", x.prepare_entities, x.PREPARE_ENTITIES_SQL, None),
     ("world_coverage", x.world_coverage, x.WORLD_COVERAGE_SQL, ["year"]),
     ("panel_validation", x.panel_validation, x.PANEL_VALIDATION_SQL, ["column_name"]),

@@ -10,6 +10,7 @@ CASES = [
     ("yoy_growth", p.yoy_growth, p.YOY_GROWTH_SQL, ["year"]),
     ("cagr_by_year", p.cagr_by_year, p.CAGR_BY_YEAR_SQL, ["year"]),
     ("area_yoy_growth", p.area_yoy_growth, p.AREA_YOY_GROWTH_SQL, ["country", "year"]),
+    ("growth_components", p.growth_components, p.GROWTH_COMPONENTS_SQL, ["continent", "year"]),
     ("log_growth", p.log_growth, p.LOG_GROWTH_SQL, ["country", "year"]),
     ("growth_leaders", p.growth_leaders, p.GROWTH_LEADERS_SQL, ["continent", "rank"]),
     ("natural_increase", p.natural_increase, p.NATURAL_INCREASE_SQL, ["country", "year"]),
