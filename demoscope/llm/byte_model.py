@@ -303,13 +303,18 @@ def gram_scores(seen: DataFrame) -> DataFrame:
 
 
 class GramTable:
-    """Log10 probabilities of frequent bytes in context; NaN for all others."""
+    """Log10 probabilities of frequent bytes in context; NaN for all others.
 
-    def __init__(self, keys: np.ndarray, gains: np.ndarray):
+    Where keys share a slot, the one with the most ``uses`` holds it and the
+    others are found by a binary search.
+    """
+
+    def __init__(self, keys: np.ndarray, gains: np.ndarray, uses: np.ndarray):
         order = np.argsort(keys)
         self.keys, self.gains = keys[order], gains[order]
         self.slots = np.full(1 << _SLOT_BITS, -1, dtype=np.int32)
-        self.slots[self._slot(self.keys)] = np.arange(len(keys))
+        rising = np.argsort(uses[order], kind="stable")
+        self.slots[self._slot(self.keys[rising])] = rising
 
     @staticmethod
     def _slot(codes: np.ndarray) -> np.ndarray:
@@ -360,7 +365,8 @@ def score_documents(docs: DataFrame, in_training: Column, key: str = "doc_id",
     scored = stored(gram_scores(counts.where(F.col("kind") == GRAM).select("key", "n", "uses")), "byte-scores")
     common = _frequent(scored, "uses", HELD_GRAMS)
     held = scored.where(common).toArrow()
-    table = GramTable(held.column("key").to_numpy().view(np.uint64), held.column("gain").to_numpy())
+    table = GramTable(held.column("key").to_numpy().view(np.uint64),
+                      *(held.column(name).to_numpy() for name in ("gain", "uses")))
     words = counts.where(F.col("kind") == WORD).select("key", "n")
     frequent = words.where(_frequent(words, "n", HELD_WORDS)).toArrow()
     names = frequent.column("key").to_numpy().view(np.uint64)
