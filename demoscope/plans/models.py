@@ -6,12 +6,12 @@ All read ``area_panel`` (or the export) with repeated area-years counted once.
 from __future__ import annotations
 
 import os
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demoscope.forecast import logistic, neural, pooled, selection, series
+from demoscope.forecast import logistic, neural, outlook, pooled, selection, series
 from demoscope.forecast.evaluate import rollup_by_year, score_predictions
 from demoscope.forecast.trees import fit_boosted, fit_forest
 from demoscope.operators import describe, growth
@@ -19,7 +19,7 @@ from demoscope.operators.cleaning import dashboard_input, unique_area_years
 from demoscope.operators.reshape import POPULATION_SERIES, long_values
 from demoscope.plans.panel import naive_backtest
 from demoscope.session import work_dir
-from demoscope.sources.tables import area_panel, indicator_export
+from demoscope.sources.tables import area_panel, indicator_export, read_table
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,27 @@ def tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.unionByName(boosted)
 
 
+def forecast_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which indicators drive the pooled models: test error and 2050 total without each of them.
+
+    Every model is fitted once and saved in the folder ``models``.  Without
+    training or test rows the result is empty.
+    """
+    root, panel = out_dir or work_dir(spark, "forecast_factors"), _panel(spark, data_dir)
+    schema = ("model string, indicator string, mse double, mse_without double, total_2050 double, "
+              "total_2050_without double")
+    if any(part.isEmpty() for part in pooled.split(pooled.eligible_rows(panel))):
+        return spark.createDataFrame([], schema)
+    saved = {name: os.path.join(root, "models", name) for name in ("ridge", "random_forest", "boosted_trees")}
+    fits = {"ridge": partial(pooled.fit_ridge_model, panel, folder=saved["ridge"]),
+            "random_forest": partial(pooled.fit_trees, panel, partial(fit_forest, folder=saved["random_forest"])),
+            "boosted_trees": partial(pooled.fit_trees, panel, partial(fit_boosted, folder=saved["boosted_trees"]))}
+    for name, fit in fits.items():
+        effects = pooled.factor_effects(fit()).select(F.lit(name).alias("model"), "*")
+        effects.write.mode("append").parquet(os.path.join(root, "effects"))
+    return spark.read.schema(schema).parquet(os.path.join(root, "effects"))
+
+
 def arimax_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.arimax_backtest(_panel(spark, data_dir))
 
@@ -294,3 +315,30 @@ def best_model_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     forecasts = spark.read.schema(forecasts.schema).parquet(os.path.join(root, "forecasts"))
     rollup_by_year(forecasts).write.parquet(os.path.join(root, "totals"))
     return forecasts
+
+
+def population_outlook(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       last: int = 2100) -> DataFrame:
+    """Each continent's population per year to ``last``, from the raw export, without thin years.
+
+    Written beside it: ``reports`` (the usable reports, with the reason why a
+    name does not count), ``curves`` (each area's last report and fit),
+    ``area_years`` (every area's yearly values by kind), ``unplaced_names``
+    and ``held_constant`` (areas forecast by their last value).
+    """
+    root = out_dir or work_dir(spark, "population_outlook")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(os.path.join(root, name))
+        return spark.read.schema(table.schema).parquet(os.path.join(root, name))
+
+    reports = stored(outlook.placed_reports(
+        long_values(indicator_export(spark, data_dir), [POPULATION_SERIES]),
+        *[read_table(spark, data_dir, name) for name in ("area_aliases", "listed_areas", "area_groups")]), "reports")
+    stored(outlook.unplaced_names(reports), "unplaced_names")
+    observed = outlook.area_series(reports)
+    curves = stored(outlook.last_reports(observed), "curves")
+    stored(curves.where(F.col("status") != "ok").select("country", "continent", "year", "value", "status"),
+           "held_constant")
+    years = stored(outlook.without_gaps(observed).unionByName(outlook.continued(curves, last)), "area_years")
+    return outlook.by_continent(years)

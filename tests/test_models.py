@@ -2,17 +2,21 @@
 
 import math
 import os
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from demoscope.forecast import nets
+from demoscope.forecast import nets, pooled
 from demoscope.forecast.evaluate import score_predictions
 from demoscope.forecast.neural import series_lstm_fit
+from demoscope.forecast.trees import fit_boosted, fit_forest
+from demoscope.operators.cleaning import unique_area_years
 from demoscope.plans import models
 from demoscope.plans import panel as panel_jobs
+from demoscope.sources.tables import area_panel
 
 FEATURES = ["year", "net_income", "birth_rate", "death_rate", "exports_pct", "gdp_per_capita",
             "life_expectancy", "growth_pct"]
@@ -28,13 +32,15 @@ def _finite(s):
     return v.where(np.isfinite(v))
 
 
-def _ridge_by_hand(pdf, alpha=1.0):
+def _ridge_by_hand(pdf, alpha=1.0, left_out=None):
     rows = pdf[pdf["continent"].notna()].copy()
     for c in FEATURES + ["population"]:
         rows[c] = _finite(rows[c])
     rows = rows.dropna(subset=FEATURES + ["population"])
     train = rows[rows["year"] < 2016]
     test = rows[(rows["year"] >= 2016) & (rows["year"] <= 2023)]
+    if left_out:
+        test = test.assign(**{left_out: train[left_out].mean()})
 
     def design(df):
         cols = [df[c].to_numpy(dtype=float) for c in FEATURES]
@@ -342,3 +348,40 @@ def test_world_series_forecast_laws(spark, data_root):
     assert fc["year"].tolist() == list(range(last_year + 1, 2101))
     assert np.isfinite(fc["prediction"]).all()
     assert abs(fc["prediction"].iloc[0] / values[last_year] - 1) <= 0.10
+
+
+def test_ridge_error_without_an_indicator_equals_dense_solution(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    panel = unique_area_years(area_panel(spark, data_dir))
+    fitted = pooled.fit_ridge_model(panel, folder=str(tmp_path / "ridge"))
+    got = pooled.factor_effects(fitted).toPandas().set_index("indicator")
+    assert sorted(got.index) == sorted(FEATURES[1:])
+    for name in (None, *FEATURES[1:]):
+        want = _ridge_by_hand(_panel(data_dir), left_out=name)
+        error = ((want["population"] - want["prediction"]) ** 2).mean()
+        assert (got["mse"] if name is None else got.loc[[name], "mse_without"]).tolist() == pytest.approx(
+            [error] * (7 if name is None else 1), rel=1e-6)
+    total = pooled.forecast(fitted).where("year = 2050").first()["total_prediction"]
+    assert got["total_2050"].tolist() == pytest.approx([total] * 7)
+
+
+@pytest.mark.parametrize("fit", [partial(fit_forest, trees=3, depth=4), partial(fit_boosted, rounds=3)],
+                         ids=["forest", "boosted"])
+def test_saved_trees_do_without_a_constant_indicator(spark, data_root, tmp_path, fit):
+    folder = str(tmp_path / "model")
+    panel = unique_area_years(area_panel(spark, os.path.join(data_root, "sf0.001"))).withColumn("exports_pct", F.lit(7.5))
+    fitted = pooled.fit_trees(panel, partial(fit, folder=folder))
+    got = pooled.factor_effects(fitted).toPandas().set_index("indicator")
+    constant = got.loc["exports_pct"]
+    assert constant["mse_without"] == pytest.approx(constant["mse"])
+    assert constant["total_2050_without"] == pytest.approx(constant["total_2050"])
+    assert (got["mse_without"] != got["mse"]).any()
+    scores = score_predictions(pooled.backtest(fitted), "trees").first()
+    assert scores["mse"] == pytest.approx(constant["mse"])
+
+
+def test_factors_without_test_years_are_empty(spark, data_root, tmp_path):
+    early = area_panel(spark, os.path.join(data_root, "sf0.001")).where("year < 2016")
+    early.write.parquet(str(tmp_path / "area_panel.parquet"))
+    got = models.forecast_factors(spark, str(tmp_path))
+    assert got.isEmpty() and got.columns[:2] == ["model", "indicator"]
