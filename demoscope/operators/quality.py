@@ -121,14 +121,17 @@ def flag_export_rows(export: DataFrame, catalog: DataFrame) -> DataFrame:
     keyed = export.where(F.col("country_name").isNotNull() & F.col("series_name").isNotNull())
     repeated = (keyed.groupBy("country_name", "series_name").agg(F.count(F.lit(1)).alias("_key_rows"))
                 .where(F.col("_key_rows") > 1))
-    flagged = export.join(known, "series_name", "left")
-    flagged = flagged.join(repeated, ["country_name", "series_name"], "left")
+    null_key = F.col("country_name").isNull() | F.col("series_name").isNull()
+    # Rows without a name match nothing; numbers of their own keep them from meeting in one task.
+    flagged = (export.withColumn("_apart", F.when(null_key, F.monotonically_increasing_id() + 1).otherwise(0))
+               .join(known, "series_name", "left")
+               .join(repeated.withColumn("_apart", F.lit(0).cast("long")),
+                     ["country_name", "series_name", "_apart"], "left"))
     any_bad = F.lit(False)
     all_missing = F.lit(True)
     for c in cells:
         any_bad = any_bad | (~_cell_missing(c) & ~_cell_valid(c))
         all_missing = all_missing & _cell_missing(c)
-    null_key = F.col("country_name").isNull() | F.col("series_name").isNull()
     reasons = F.array(
         F.when(null_key, F.lit("null_key")),
         F.when(F.col("series_name").isNotNull() & F.col("_known").isNull(),

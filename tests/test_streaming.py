@@ -4,7 +4,9 @@ import tempfile
 import pytest
 
 from demoscope.plans import export as x
-from demoscope.streaming.export_ingest import _upsert, ingest, read_observations, start_ingest
+from demoscope.streaming.export_ingest import (_upsert, ingest, merge_batches, read_observations,
+                                               start_ingest)
+from demoscope.sources.versions import current_table
 from tests.helpers import assert_matches, duck_query
 
 KEYS = ["country_name", "series_name", "year"]
@@ -65,3 +67,36 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     for _ in range(2):
         _upsert(str(tmp_path / "table"))(batch, 7)
     assert read_observations(spark, str(tmp_path / "table")).collect() == batch.collect()
+
+
+def test_merged_batches_keep_the_latest_rows(spark, tmp_path):
+    table = str(tmp_path / "table")
+    schema = "country_name string, series_name string, year int, value double, n_sources long"
+
+    def write(number, rows):
+        _upsert(table, merge_every=3)(spark.createDataFrame(rows, schema), number)
+
+    def values():
+        return {r["year"]: (r["value"], r["n_sources"]) for r in read_observations(spark, table).collect()}
+
+    write(0, [("a", "s", 2000, 9.0, 1), ("a", "s", 2001, 5.0, 1)])
+    write(1, [("a", "s", 2000, 8.0, 2)])
+    write(2, [("a", "s", 2001, 4.0, 2), ("a", "s", 2002, 1.0, 1)])
+    merged = current_table(spark, f"{table}/_merged")
+    assert {(r["year"], r["value"], r["batch_id"]) for r in merged.collect()} == {(2000, 8.0, 1), (2001, 5.0, 0)}
+    assert values() == {2000: (8.0, 2), 2001: (4.0, 2), 2002: (1.0, 1)}
+    write(2, [("a", "s", 2001, 4.0, 2), ("a", "s", 2002, 1.0, 1)])  # replayed after a stop
+    write(3, [])
+    write(4, [("a", "s", 2000, 7.0, 3)])
+    merge_batches(spark, table)
+    assert current_table(spark, f"{table}/_merged").count() == 3
+    assert values() == {2000: (7.0, 3), 2001: (4.0, 2), 2002: (1.0, 1)}
+
+
+def test_merging_while_streaming_changes_nothing(spark, data_root, tmp_path):
+    export = spark.read.parquet(os.path.join(data_root, "odd", "indicator_export.parquet"))
+    export.repartition(5).write.parquet(str(tmp_path / "in"))
+    often, never = (ingest(spark, str(tmp_path / "in"), str(tmp_path / name), str(tmp_path / f"{name}-state"),
+                           files_per_batch=1, merge_every=every) for name, every in (("often", 2), ("never", 1000)))
+    assert current_table(spark, str(tmp_path / "often" / "_merged")).count() > 0
+    assert often.exceptAll(never).isEmpty() and never.exceptAll(often).isEmpty()
