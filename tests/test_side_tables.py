@@ -1,5 +1,6 @@
 """Tables behind charts and scores, and jobs checked by stated laws."""
 
+import time
 from functools import partial
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from demoscope.forecast import nets, pooled
-from demoscope.forecast.curves import fit_logistic, logistic
+from demoscope.forecast.curves import fit_logistic, fit_many, logistic
 from demoscope.forecast.evaluate import score_predictions
 from demoscope.forecast.logistic import area_backtest, area_fits
 from demoscope.forecast.neural import NetSpec, train_pooled
@@ -50,6 +51,21 @@ def test_logistic_fit_recovers_planted_curves(curve):
     assert fit_logistic(x, y)[3] <= 1e-9
 
 
+def test_many_curves_are_fitted_together_in_little_time():
+    rng = np.random.default_rng(3)
+    series = []
+    for length in rng.integers(20, 60, 100):
+        x = np.arange(float(length))
+        series.append((x, logistic(x, *rng.uniform((5, 0.02, 10), (50, 0.2, 90))) * rng.normal(1, 0.01, length)))
+    begin = time.thread_time()
+    fits = fit_many(series)
+    assert time.thread_time() - begin < 15
+    for (x, y), (*curve, error, _, status) in zip(series[::10], fits[::10], strict=True):
+        assert status == "ok"
+        assert error == pytest.approx(np.square(y - logistic(x, *curve)).sum())
+        assert error == pytest.approx(fit_logistic(x, y)[3], rel=1e-6)
+
+
 def test_area_without_population_has_a_row(spark):
     rows = [("Nowhere", "NWH", "Asia", year, None, *[1.0] * 7) for year in (2000, 2001)]
     fit = area_fits(spark.createDataFrame(rows, AREA_PANEL_SCHEMA)).first()
