@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demoscope.forecast import selection
+from demoscope.forecast import arma, selection
 from demoscope.plans import models
 from demoscope.sources.tables import area_panel
 
@@ -61,3 +61,17 @@ def test_best_model_of_each_area(spark, few, tmp_path):
             assert (rows["prediction"] == last.loc[country, "last_value"]).all()
     totals = spark.read.parquet(str(tmp_path / "out" / "totals")).toPandas().set_index("year")
     assert totals.loc[2050, "total_prediction"] == pytest.approx(got[got["year"] == 2050]["prediction"].sum())
+
+
+def test_arimax_filters_few_pairs_in_full(monkeypatch):
+    rng = np.random.default_rng(3)
+    dy, dx = rng.normal(size=40), rng.normal(size=(40, 3))
+    phi, theta = np.linspace(-0.9, 0.9, 37), np.linspace(-0.8, 0.8, 33)
+    every, _ = arma._css(dy, dx, np.repeat(phi, len(theta)), np.tile(theta, len(phi)))
+    assert arma._grid_errors(np.column_stack([dy, dx]), phi, theta).ravel() == pytest.approx(every)
+
+    pairs, css = [], arma._css
+    monkeypatch.setattr(arma, "_css", lambda *given: pairs.append(len(given[2])) or css(*given))
+    assert arma._best_pair(dy, dx, phi, theta)[2] == every.min()
+    arma.fit_arimax(np.cumsum(dy), np.cumsum(dx, axis=0))
+    assert max(pairs) <= 16
