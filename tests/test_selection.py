@@ -75,3 +75,10 @@ def test_arimax_filters_few_pairs_in_full(monkeypatch):
     assert arma._best_pair(dy, dx, phi, theta)[2] == every.min()
     arma.fit_arimax(np.cumsum(dy), np.cumsum(dx, axis=0))
     assert max(pairs) <= 16
+
+
+def test_errors_come_from_the_stored_backtests(spark, few, tmp_path):
+    models.best_model_forecast(spark, few, str(tmp_path))
+    tests, errors = (spark.read.parquet(str(tmp_path / name)) for name in ("backtests", "errors"))
+    want = {(r["country"], r["model"]): r["mse"] for r in selection.area_errors(tests).collect()}
+    assert {(r["country"], r["model"]): r["mse"] for r in errors.collect()} == pytest.approx(want)
