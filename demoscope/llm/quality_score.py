@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demoscope.llm.samples import labelled_sample, score_texts
+from demoscope.llm.samples import SHARE, averaged_weights, labelled_texts, score_texts
 from demoscope.llm.words import word_hashes
 
 BUCKETS = 1 << 18
@@ -69,6 +69,10 @@ class FactorisationMachine:
         self.weights = np.zeros((total, 1 + FACTORS), dtype=np.float32)
         self.weights[:, 1:] = rng.normal(0, 0.02, (total, FACTORS))
 
+    def rows(self) -> np.ndarray:
+        """All weights, and the bias in a last row."""
+        return np.concatenate([self.weights, np.full((1, 1 + FACTORS), self.bias, dtype=np.float32)])
+
     def _sums(self, texts: list[np.ndarray]):
         lengths = np.array([len(t) for t in texts])
         ids = np.concatenate(texts)
@@ -106,23 +110,27 @@ class FactorisationMachine:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, in_training: Column, key: str = "doc_id",
-                  text: str = "text", label: str = "quality", per_class: int = 4000,
-                  metadata: Sequence[str] = ()) -> DataFrame:
+                  text: str = "text", label: str = "quality", metadata: Sequence[str] = ()) -> DataFrame:
     """Score every whole text; each row comes back as the struct ``doc`` with its ``score``.
 
-    The model is fitted on at most ``per_class`` labelled texts of each class
-    among labels where ``in_training`` holds.  Scores (0 to 1, higher is
-    better) depend on the text and on the number columns ``metadata``
-    (missing values count as zero) alone.  Null and empty texts are scored by
-    their structure.  Without labels all scores are near the prior.
+    The model is fitted on all labelled texts where ``in_training`` holds.
+    Scores (0 to 1, higher is better) depend on the text and on the number
+    columns ``metadata`` (missing values count as zero) alone.  Null and empty
+    texts are scored by their structure.  Without labels all scores are near
+    the prior.
     """
-    targets, texts, shift, _ = labelled_sample(
-        docs, labels, key, text, label, in_training, feature_ids, per_class, numbers=metadata)
-    model = FactorisationMachine(len(metadata))
-    if len(texts):
-        model.fit(texts, targets)
-    model.bias += shift
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    size = len(metadata)
+
+    def learn(found: list[np.ndarray], targets: np.ndarray) -> np.ndarray:
+        model = FactorisationMachine(size)
+        model.fit(found, targets)
+        return model.rows()
+
+    start = FactorisationMachine(size)
+    texts = labelled_texts(docs, labels, key, text, label, in_training, numbers=metadata, share=SHARE)
+    rows = averaged_weights(texts, feature_ids, start.rows(), len(start.weights), learn)
+    start.weights, start.bias = rows[:-1], float(rows[-1, 0])
+    shared = docs.sparkSession.sparkContext.broadcast(start)
 
     def score(texts: list[bytes], values: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-shared.value.logits(feature_ids(texts, values)).astype(np.float64)))

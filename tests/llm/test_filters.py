@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from demoscope.llm.quality_rules import fit_label_model, judge_quality, posterior
 from demoscope.llm.quality_score import FactorisationMachine, feature_ids, score_quality
+from demoscope.llm.samples import averaged_weights, labelled_texts
 from demoscope.llm.toxicity import language_thresholds, score_toxicity
 from demoscope.llm.url_rules import judge_urls
 from tests.llm.helpers import SCHEMA, odd_documents, text_of, vocabulary
@@ -81,6 +82,31 @@ def test_classifiers_on_held_out_texts(spark):
         assert np.mean(right) > 0.95
 
 
+def test_models_learn_from_every_labelled_text(spark):
+    size = 12_000
+    docs = spark.range(size).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    labels = docs.where("doc_id % 6 > 0").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    texts = labelled_texts(docs, labels, "doc_id", "text", "toxic", F.col("doc_id") % 6 != 1, share=10_000)
+    shares = texts.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in shares) == size * 4 // 6
+    assert len(shares) == 4  # 38 KB
+
+    # A text is its own feature, and a model remembers the labels of its features.
+    def remember(found, targets):
+        model = np.zeros((size + 1, 2), dtype=np.float32)
+        model[np.concatenate(found)] = np.stack([targets, np.ones(len(targets))], axis=1)
+        model[-1] = len(found)
+        return model
+
+    learned = averaged_weights(texts, lambda parts, _: [np.array([int(t)]) for t in parts],
+                               np.full((size + 1, 2), -1, dtype=np.float32), size, remember)
+    ids = np.arange(size)
+    used = ids % 6 > 1
+    assert (learned[:-1][used] == np.stack([ids % 2, np.ones(size)], axis=1)[used]).all()
+    assert (learned[:-1][~used] == -1).all()
+    assert 0 < learned[-1, 0] < size // 2  # several models took part
+
+
 def test_classifiers_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     docs = spark.createDataFrame(odd_documents(), SCHEMA)
