@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from demoscope.forecast import nets, pooled
+from demoscope.forecast import nets, neural, pooled
 from demoscope.forecast.curves import fit_logistic, fit_many, logistic
 from demoscope.forecast.evaluate import score_predictions
 from demoscope.forecast.logistic import area_backtest, area_fits
@@ -288,3 +288,38 @@ def test_five_models_are_compared_on_one_fit_each(spark, data_root, tmp_path_fac
     assert set(ahead["model"]) == {*board.index, "actual"}
     assert (ahead[ahead["model"] != "actual"].groupby("model")["year"].max() == 2050).all()
     assert models.compare_models_failures(spark, folder).where("status = 'ok'").isEmpty()
+
+
+def test_one_task_adds_up_the_sums_of_all(spark):
+    """The driver gets a single sum per step, however many tasks there are."""
+    blocks = spark.sparkContext.parallelize(range(12), 6)
+    results = []
+    run_job = spark.sparkContext.runJob
+
+    def counted(rdd, *args, **kwargs):
+        results.append(rdd.getNumPartitions())
+        return run_job(rdd, *args, **kwargs)
+
+    spark.sparkContext.runJob = counted
+    try:
+        total = neural._total(blocks, lambda number: {"a": np.array([number, 1.0])} if number else None)
+    finally:
+        del spark.sparkContext.runJob
+    assert total["a"].tolist() == [66, 11]
+    assert results == [1]
+
+
+def test_recurrent_slopes_match_finite_differences():
+    rng = np.random.default_rng(4)
+    params = nets.lstm_init(2, 5)
+    x, y = rng.normal(size=(300, 3, 2)), rng.normal(size=300)
+    slopes, loss = nets.lstm_grads(params, x, y)
+    assert loss == pytest.approx(np.square(nets.lstm_forward(params, x)[0] - y).mean())
+    for name, value in params.items():
+        at, step = tuple(rng.integers(value.shape)), 1e-6
+        ends = []
+        for way in (step, -step):
+            moved = {**params, name: value.copy()}
+            moved[name][at] += way
+            ends.append(np.square(nets.lstm_forward(moved, x)[0] - y).mean())
+        assert slopes[name][at] == pytest.approx((ends[0] - ends[1]) / (2 * step), rel=1e-4, abs=1e-7)
