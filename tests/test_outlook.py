@@ -5,7 +5,9 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from demoscope.forecast.logistic import fit_curves
 from demoscope.operators.reshape import POPULATION_SERIES
 from demoscope.plans import export, models
 from demoscope.sources.tables import YEARS
@@ -84,3 +86,13 @@ def test_no_year_looks_thin(spark, data_root, tmp_path, scale):
         assert part["n"].is_monotonic_increasing and part["year"].max() == 2100
         assert part["n"].iloc[-1] == want.loc[want["continent"] == continent, "country"].nunique()
     assert got["population"].sum() == pytest.approx(areas["value"].sum())
+
+
+def test_equally_long_series_are_fitted_together(spark):
+    # Areas and values are made up for the test.
+    rows = spark.createDataFrame([(f"area {i}", 2000 + year, 5.0 + i + year) for i in range(40)
+                                  for year in range(6 + i % 4)], "country string, year int, value double")
+    fits = fit_curves(rows, "country", "year", "value").select("n", F.spark_partition_id().alias("task")).toPandas()
+    assert len(fits) == 40
+    # Tasks hold neighbouring lengths, so a new task or a new length begins each pair.
+    assert len(fits.drop_duplicates()) <= fits["n"].nunique() + fits["task"].nunique() - 1
